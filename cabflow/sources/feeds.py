@@ -35,7 +35,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("enforceSchema", "false")
+        reader = (reader.option("header", "true").option("enforceSchema", "false")
+                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
     return reader.options(**options).load(path)
 
 

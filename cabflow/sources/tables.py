@@ -154,14 +154,20 @@ def snapshot_view(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
+# Text form of wall-clock times in trip CSV files, written and read alike.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace the contents of folder ``path`` with headered CSV files."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    (df.write.mode("overwrite").option("header", "true")
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
 
 
 def append_csv(df: DataFrame, path: str) -> None:
     """Add headered CSV files to folder ``path``; earlier files are not rewritten."""
-    df.write.mode("append").option("header", "true").csv(path)
+    (df.write.mode("append").option("header", "true")
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
 
 
 # ---------------------------------------------------------------------------
