@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.operators.cleaning import unpivot_counts
+from cabflow.storage import path_exists
 
 
 def _quote(name: str) -> str:
@@ -250,12 +251,10 @@ def _audit_path(spark: SparkSession, name: str) -> str:
 def load_history(spark: SparkSession, name: str) -> DataFrame:
     """Audit rows of a table's loads: version, operation, num_rows, load_time."""
     path = _audit_path(spark, name)
-    try:
-        audit = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame(
             [], "version bigint, operation string, num_rows bigint, load_time timestamp")
-    return audit.select("version", "operation", "num_rows", "load_time")
+    return spark.read.parquet(path).select("version", "operation", "num_rows", "load_time")
 
 
 def audited_write(df: DataFrame, name: str, path: str, mode: str = "append",
@@ -270,17 +269,13 @@ def audited_write(df: DataFrame, name: str, path: str, mode: str = "append",
     load_id = load_id or uuid.uuid4().hex
     exists = spark.catalog.tableExists(name)
     audit_dir = audit_folder(path)
-    if exists:
-        try:
-            done = spark.read.parquet(audit_dir)
-            hit = done.filter(F.col("load_id") == load_id).select("version").collect()
-            if hit:
-                return int(hit[0]["version"])
-            version = done.count()
-        except Exception:
-            version = 0
-    else:
-        version = 0
+    version = 0
+    if exists and path_exists(spark, audit_dir):
+        done = spark.read.parquet(audit_dir)
+        hit = done.filter(F.col("load_id") == load_id).select("version").collect()
+        if hit:
+            return int(hit[0]["version"])
+        version = done.count()
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "overwrite" or not exists:

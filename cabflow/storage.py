@@ -54,3 +54,12 @@ def table_path(root: str, name: str) -> str:
 def checkpoint_path(root: str, name: str) -> str:
     """Location of the streaming checkpoint of the query writing ``name``."""
     return f"{root.rstrip('/')}/checkpoints/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it (local disk,
+    HDFS or an object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
