@@ -38,15 +38,13 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     if comment is not None:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ('comment' = {_sql_text(comment)})")
+        spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(comment)}")
     return spark.table(name)
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
     """The comment stored with a table, if any."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('comment')").collect()
-    value = rows[0]["value"] if rows else None
-    return None if value is None or "does not have property" in value else value
+    return spark.catalog.getTable(name).description
 
 
 def table_location(spark: SparkSession, name: str) -> str:
