@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators import reports
 from cabflow.operators.fhv import flatten_fhv_bases
+from cabflow.operators.rollup import reports_from_rollup, trip_rollup
 from cabflow.operators.trips import clean_trips, combined_trips
 from cabflow.operators.views import permanent_view, strict_trips_sql
 from cabflow.plans import inputs
@@ -107,38 +107,25 @@ def fhv_base_table(spark: SparkSession, folder: str, root: str | None = None,
     return overwrite_table(flat, name, table_path(root, name))
 
 
-# Saved report tables rebuilt by ``trip_reports_refresh``: table name -> report.
-SAVED_REPORTS = {
-    "light_trips_monthly": lambda t, z, p, r: reports.light_trips_monthly(t),
-    "loaded_trips_monthly": lambda t, z, p, r: reports.loaded_trips_monthly(t),
-    "midnight_trips_monthly": lambda t, z, p, r: reports.midnight_trips_monthly(t),
-    "zone_passengers": lambda t, z, p, r: reports.zone_passengers(t, z),
-    "zone_trip_counts": lambda t, z, p, r: reports.zone_trip_counts(t, z),
-    "borough_hours": lambda t, z, p, r: reports.borough_hours(t, z),
-    "service_zone_fares": lambda t, z, p, r: reports.service_zone_fares(t, z),
-    "payment_methods": lambda t, z, p, r: reports.payment_methods(t, p),
-    "zone_payment_methods": lambda t, z, p, r: reports.zone_payment_methods(t, z, p),
-    "standard_rate_trips": lambda t, z, p, r: reports.standard_rate_trips(t, r),
-}
-
-
 def trip_reports_refresh(spark: SparkSession, folder: str, root: str | None = None,
                          year: int = 2019) -> DataFrame:
     """Rebuild, in order, the cleaned yellow, green and combined trip tables, the three
-    lookups, and every saved report table.
+    lookups, the trip rollup and every saved report table.
 
-    Raw feeds are read once, by the cleaning jobs; each report then scans only the columns it
-    needs from the stored combined table. Returns one (table, rows) row per table written.
+    Raw feeds are read once, by the cleaning jobs. The stored combined table is then scanned
+    once more, to build the rollup, and every saved report is computed from the small stored
+    rollup. Returns one (table, rows) row per table written.
     """
     root = _job_root(spark, "trip_reports_refresh", root)
     combined = combined_trip_table(spark, folder, root, year=year)
     zones = taxi_zones_table(spark, folder, root)
     payments = payment_types_table(spark, folder, root)
     rates = rate_codes_table(spark, folder, root)
+    rollup = overwrite_table(trip_rollup(combined), "trip_rollup", table_path(root, "trip_rollup"))
     written = ["yellow_trip_table", "green_trip_table", "combined_trip_table", "taxi_zones",
-               "payment_types", "rate_codes"]
-    for name, build in SAVED_REPORTS.items():
-        overwrite_table(build(combined, zones, payments, rates), name, table_path(root, name))
+               "payment_types", "rate_codes", "trip_rollup"]
+    for name, report in reports_from_rollup(rollup, zones, payments, rates).items():
+        overwrite_table(report, name, table_path(root, name))
         written.append(name)
     counts = None
     for name in written:

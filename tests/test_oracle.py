@@ -78,3 +78,28 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
     """The small table copy with nulls, repeated rows and repeated keys."""
     job, statement = JOBS[name]
     assert_matches_sql(job(spark, odd), duck(odd), statement)
+
+
+ROLLUP_REPORTS = {
+    "light_trips_monthly": sql.LIGHT_TRIPS_MONTHLY_SQL,
+    "loaded_trips_monthly": sql.LOADED_TRIPS_MONTHLY_SQL,
+    "midnight_trips_monthly": sql.MIDNIGHT_TRIPS_MONTHLY_SQL,
+    "zone_passengers": sql.ZONE_PASSENGERS_SQL,
+    "zone_trip_counts": sql.ZONE_TRIP_COUNTS_SQL,
+    "borough_hours": sql.BOROUGH_HOURS_SQL,
+    "service_zone_fares": sql.SERVICE_ZONE_FARES_SQL,
+    "payment_methods": sql.PAYMENT_METHODS_SQL,
+    "zone_payment_methods": sql.ZONE_PAYMENT_METHODS_SQL,
+    "standard_rate_trips": sql.STANDARD_RATE_TRIPS_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd"])
+def test_refresh_writes_every_saved_report_from_the_rollup(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    counts = {r["table"]: r["rows"] for r in trip_tables.trip_reports_refresh(spark, path).collect()}
+    con = duck(path)
+    for name, statement in ROLLUP_REPORTS.items():
+        assert_matches_sql(spark.table(name), con, statement)
+        assert counts[name] == spark.table(name).count()
+    assert counts["combined_trip_table"] == counts["yellow_trip_table"] + counts["green_trip_table"]
