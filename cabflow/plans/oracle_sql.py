@@ -103,6 +103,17 @@ SELECT c.taxiType, COUNT(*) AS StandardRateTripCount
 FROM combined c JOIN rate_codes r ON c.RatecodeID = r.RateCodeID
 WHERE r.RateCode = 'Standard Rate' GROUP BY 1"""
 
+TRIP_ROLLUP_SQL = _WITH_COMBINED + """
+SELECT PickupLocationId, payment_type, RatecodeID, taxiType,
+       CAST(month(PickupTime) AS INTEGER) AS TripMonth, VendorID,
+       CASE WHEN PassengerCount <= 2 THEN 'light' WHEN PassengerCount >= 4 THEN 'loaded'
+            ELSE 'other' END AS PassengerClass,
+       hour(PickupTime) < 4 AS Midnight,
+       COUNT(*) AS trips, CAST(SUM(PassengerCount) AS BIGINT) AS passengers,
+       CAST(SUM(date_diff('second', PickupTime, DropTime)) AS BIGINT) AS seconds,
+       SUM(total_amount) AS total_amount
+FROM combined GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""
+
 # Vendor analysis over yellow trips valid for June 2019.
 _JUNE = """tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
     AND tpep_pickup_datetime <> tpep_dropoff_datetime AND passenger_count > 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabflow.operators import reports
+from cabflow.operators import reports, rollup
 from cabflow.operators.cleaning import valid_trips_month
 from cabflow.plans import inputs
 from cabflow.schemas import YELLOW
@@ -120,6 +120,13 @@ def standard_rate_trips(spark: SparkSession, folder: str, root: str | None = Non
     return _saved(spark, df, "standard_rate_trips", root)
 
 
+def trip_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-pass rollup of the combined trips that every saved report can be derived
+    from: trips, passengers, seconds and charged total per (pickup zone id, payment code,
+    rate code, fleet, month, vendor, passenger class, midnight flag)."""
+    return rollup.trip_rollup(inputs.combined(spark, folder))
+
+
 # Vendor analysis ---------------------------------------------------------------------------
 
 def june_valid_yellow_trips(spark: SparkSession, folder: str, year: int = 2019,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cabflow.schemas import (
     FHV_BASES_SCHEMA,
@@ -93,11 +93,35 @@ def fhv_trips(spark: SparkSession, path: str, fmt: str = "parquet", **options: s
     return read_declared(spark, path, FHV_TRIPS_SCHEMA, fmt, **options)
 
 
+# Top-level keys of the for-hire base JSON documents and the model column each becomes.
+FHV_BASE_JSON_KEYS = [
+    ("License Number", "license_number"),
+    ("Entity Name", "entity_name"),
+    ("Telephone Number", "telephone_number"),
+    ("SHL Endorsed", "shl_endorsed"),
+    ("Address", "address"),
+    ("GeoLocation", "geo_location"),
+    ("Type of Base", "type_of_base"),
+    ("Date", "date"),
+    ("Time", "time"),
+]
+
+
 def fhv_bases(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Nested for-hire base records. JSON sources are multi-line documents."""
-    if fmt == "json":
-        options.setdefault("multiLine", "true")
-    return read_declared(spark, path, FHV_BASES_SCHEMA, fmt, **options)
+    """Nested for-hire base records.
+
+    Parquet carries the model's column names. JSON sources are multi-line documents whose keys
+    contain spaces (``"License Number"``); they are read with a declared schema under those
+    keys and renamed to the model's columns.
+    """
+    if fmt != "json":
+        return read_declared(spark, path, FHV_BASES_SCHEMA, fmt, **options)
+    options.setdefault("multiLine", "true")
+    model = {f.name: f for f in FHV_BASES_SCHEMA.fields}
+    json_schema = StructType([StructField(key, model[name].dataType, True)
+                              for key, name in FHV_BASE_JSON_KEYS])
+    raw = spark.read.schema(json_schema).options(**options).json(path)
+    return raw.select(*[F.col(f"`{key}`").alias(name) for key, name in FHV_BASE_JSON_KEYS])
 
 
 def taxi_zones(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
