@@ -27,15 +27,20 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 
 
 def join_lookup(facts: DataFrame, fact_key: str, lookup: DataFrame, lookup_key: str,
-                columns: list[str] | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                columns: list[str] | None = None, max_rows: int = BROADCAST_MAX_ROWS,
+                check: bool = True) -> DataFrame:
     """Inner-join ``facts`` to ``lookup`` on ``fact_key = lookup_key``, adding ``columns``.
 
     The lookup key is renamed before the join, so keys whose names differ only by case
-    (``RatecodeID`` and ``RateCodeID``) never clash.
+    (``RatecodeID`` and ``RateCodeID``) never clash. With ``check`` the lookup is broadcast
+    after an explicit row-count check; without it the choice is left to the optimizer's size
+    estimate and adaptive execution's runtime statistics, which is enough when both sides are
+    known to be small.
     """
     columns = columns if columns is not None else [c for c in lookup.columns if c != lookup_key]
     side = lookup.select(F.col(lookup_key).alias("__lookup_key"), *[F.col(c) for c in columns])
-    side = checked_broadcast(side, max_rows)
+    if check:
+        side = checked_broadcast(side, max_rows)
     return facts.join(side, facts[fact_key] == side["__lookup_key"], "inner").drop("__lookup_key")
 
 
@@ -86,7 +91,7 @@ def aggregate_by_lookup(facts: DataFrame, lookups: list[tuple[str, DataFrame, st
     partial = facts.groupBy(*fact_keys, *[k for k in by if k not in fact_keys]).agg(
         *[expr.alias(name) for name, expr in measures.items()])
     for fact_key, lookup, lookup_key, cols in lookups:
-        partial = join_lookup(partial, fact_key, lookup, lookup_key, cols)
+        partial = join_lookup(partial, fact_key, lookup, lookup_key, cols, check=False)
     out = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
     if finals:
         out = out.withColumns(finals)

@@ -3,6 +3,8 @@ rebuilds every trip table and saved report in order."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,10 @@ def fhv_base_table(spark: SparkSession, folder: str, root: str | None = None,
     return overwrite_table(flat, name, table_path(root, name))
 
 
+# Report tables written at the same time by the refresh job.
+REPORT_WRITERS = 4
+
+
 def trip_reports_refresh(spark: SparkSession, folder: str, root: str | None = None,
                          year: int = 2019) -> DataFrame:
     """Rebuild, in order, the cleaned yellow, green and combined trip tables, the three
@@ -124,9 +130,13 @@ def trip_reports_refresh(spark: SparkSession, folder: str, root: str | None = No
     rollup = overwrite_table(trip_rollup(combined), "trip_rollup", table_path(root, "trip_rollup"))
     written = ["yellow_trip_table", "green_trip_table", "combined_trip_table", "taxi_zones",
                "payment_types", "rate_codes", "trip_rollup"]
-    for name, report in reports_from_rollup(rollup, zones, payments, rates).items():
-        overwrite_table(report, name, table_path(root, name))
-        written.append(name)
+    saved = reports_from_rollup(rollup, zones, payments, rates)
+    # The report tables are independent small jobs over the stored rollup; submitting them
+    # together lets the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        list(pool.map(lambda item: overwrite_table(item[1], item[0], table_path(root, item[0])),
+                      saved.items()))
+    written += list(saved)
     counts = None
     for name in written:
         one = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
