@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.fhv import flatten_fhv_bases
 from cabflow.operators.rollup import reports_from_rollup, trip_rollup
-from cabflow.operators.trips import clean_trips, combined_trips
+from cabflow.operators.trips import clean_trips, combined_from_raw
 from cabflow.operators.views import permanent_view, strict_trips_sql
 from cabflow.plans import inputs
-from cabflow.schemas import GREEN, YELLOW, YELLOW_SCHEMA, GREEN_SCHEMA
+from cabflow.schemas import CONFORMED_SCHEMA, GREEN, GREEN_SCHEMA, YELLOW, YELLOW_SCHEMA
 from cabflow.sources.feeds import table_file
 from cabflow.sources.tables import overwrite_table, register_table
 from cabflow.storage import run_folder, table_path
@@ -40,13 +40,24 @@ def green_trip_table(spark: SparkSession, folder: str, root: str | None = None,
 
 
 def combined_trip_table(spark: SparkSession, folder: str, root: str | None = None,
-                        name: str = "combined_trip_table", year: int = 2019) -> DataFrame:
-    """Write the cleaned yellow and green tables, then their tagged union as the combined
-    table every fleet and zone report reads."""
+                        name: str = "combined_trip_table", year: int = 2019,
+                        fleet_tables: tuple[str, str] = ("yellow_trip_table", "green_trip_table"),
+                        ) -> DataFrame:
+    """Clean both feeds and write their tagged union as the combined trip table that every
+    fleet and zone report reads.
+
+    The table is partitioned by ``taxiType``, and the cleaned yellow and green tables are
+    registered over its two partition folders, so the cleaned trips are written once, not
+    once per fleet and again combined, and a fleet filter reads only its own files.
+    """
     root = _job_root(spark, "combined_trip_table", root)
-    yellow = yellow_trip_table(spark, folder, root, year=year)
-    green = green_trip_table(spark, folder, root, year=year)
-    return overwrite_table(combined_trips(yellow, green), name, table_path(root, name))
+    path = table_path(root, name)
+    combined = combined_from_raw(inputs.raw_yellow(spark, folder), inputs.raw_green(spark, folder),
+                                 year)
+    out = overwrite_table(combined, name, path, partition_by=["taxiType"])
+    for table, fleet in zip(fleet_tables, (YELLOW.label, GREEN.label)):
+        register_table(spark, table, f"{path}/taxiType={fleet}", schema=CONFORMED_SCHEMA)
+    return out
 
 
 def taxi_zones_table(spark: SparkSession, folder: str, root: str | None = None,
@@ -118,15 +129,18 @@ def trip_reports_refresh(spark: SparkSession, folder: str, root: str | None = No
     """Rebuild, in order, the cleaned yellow, green and combined trip tables, the three
     lookups, the trip rollup and every saved report table.
 
-    Raw feeds are read once, by the cleaning jobs. The stored combined table is then scanned
-    once more, to build the rollup, and every saved report is computed from the small stored
-    rollup. Returns one (table, rows) row per table written.
+    Raw feeds are read once and the cleaned trips written once (the per-fleet tables are the
+    combined table's partitions). The stored combined table is then scanned once more, to
+    build the rollup, and every saved report is computed from the small stored rollup.
+    Returns one (table, rows) row per table written.
     """
     root = _job_root(spark, "trip_reports_refresh", root)
     combined = combined_trip_table(spark, folder, root, year=year)
-    zones = taxi_zones_table(spark, folder, root)
-    payments = payment_types_table(spark, folder, root)
-    rates = rate_codes_table(spark, folder, root)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        zones, payments, rates = [f.result() for f in [
+            pool.submit(taxi_zones_table, spark, folder, root),
+            pool.submit(payment_types_table, spark, folder, root),
+            pool.submit(rate_codes_table, spark, folder, root)]]
     rollup = overwrite_table(trip_rollup(combined), "trip_rollup", table_path(root, "trip_rollup"))
     written = ["yellow_trip_table", "green_trip_table", "combined_trip_table", "taxi_zones",
                "payment_types", "rate_codes", "trip_rollup"]

@@ -122,6 +122,13 @@ CONFORMED_COLUMNS = [
     "congestion_surcharge",
 ]
 
+# Types of the conformed trip columns.
+CONFORMED_SCHEMA = StructType([
+    StructField(name, dtype, True) for name, dtype in zip(CONFORMED_COLUMNS, [
+        _INT, _TS, _TS, _INT, _DBL, _INT, _INT, _INT, _INT, _DBL, _DBL, _DBL, _DBL, _DBL, _DBL,
+        _DBL, _DBL])
+])
+
 # Lineage columns added by bronze layers and partitioned tables.
 LINEAGE_TYPES = {"receipt_time": TimestampType(), "updated": TimestampType(), "source_file": _STR}
 
