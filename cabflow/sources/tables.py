@@ -60,6 +60,11 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a stored table or view by name."""
+    return spark.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema: StructType | None = None, **options: str) -> DataFrame:
     """Register files already at ``path`` as table ``name`` without copying them."""

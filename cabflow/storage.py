@@ -63,3 +63,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def data_files(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
+    """Paths of the data files directly in ``folder`` (names starting with ``_`` or ``.`` are
+    bookkeeping and skipped), oldest first, at most ``limit`` of them."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            found.append((status.getModificationTime(), status.getPath().toString()))
+    found.sort()
+    paths = [p for _, p in found]
+    return paths[:limit] if limit is not None else paths

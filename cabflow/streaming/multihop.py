@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.measures import cast_measures
 from cabflow.functions.predicates import nonzero_trip
+from cabflow.operators.conform import add_lineage
 from cabflow.operators.joins import join_lookup
 from cabflow.schemas import YELLOW_SCHEMA
 from cabflow.streaming.ingest import await_done, file_stream, start_append, table_stream
@@ -23,10 +24,7 @@ SILVER_TYPES = {"passenger_count": "int", "trip_distance": "float", "total_amoun
 def bronze_append(spark: SparkSession, source: str, table: str, path: str, checkpoint: str,
                   fmt: str = "parquet", schema=YELLOW_SCHEMA, wait: bool = True):
     """Append raw trip rows from landed files with ``receipt_time`` and ``source_file``."""
-    stream = file_stream(spark, source, schema, fmt)
-    lined = stream.select(*[F.col(c) for c in stream.columns],
-                          F.current_timestamp().alias("receipt_time"),
-                          F.col("_metadata.file_path").alias("source_file"))
+    lined = add_lineage(file_stream(spark, source, schema, fmt))
     query = start_append(lined, table, path, checkpoint)
     return await_done(query) if wait else query
 
