@@ -53,14 +53,27 @@ def loaded_trips_view(spark: SparkSession, raw_table: str, name: str = "loaded_y
         spark, name, f"SELECT * FROM {raw_table} WHERE passenger_count >= {int(least)}")
 
 
+def sort_spread(df: DataFrame, key) -> DataFrame:
+    """Sort by ``key`` with a hash of the whole row as a tiebreak.
+
+    A global sort range-partitions on its keys, and rows with equal keys cannot be split
+    across ranges; a value shared by a large share of the rows (a flat fare, a common
+    distance) would otherwise land in one task. Order among equal keys is arbitrary anyway,
+    so the row hash spreads them over as many ranges as needed.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.orderBy(key, spread)
+
+
 def long_trips_sorted(raw: DataFrame, miles: float = 5.0) -> DataFrame:
     """Trips of ``miles`` or more, shortest first (a distributed range-partitioned sort)."""
-    return raw.filter(long_trip("trip_distance", miles)).orderBy(F.col("trip_distance").asc())
+    return sort_spread(raw.filter(long_trip("trip_distance", miles)), F.col("trip_distance").asc())
 
 
 def costly_trips_sorted(raw: DataFrame, dollars: float = 50.0) -> DataFrame:
     """Trips charging more than ``dollars``, largest total first."""
-    return raw.filter(costly_trip("total_amount", dollars)).orderBy(F.col("total_amount").desc())
+    return sort_spread(raw.filter(costly_trip("total_amount", dollars)),
+                       F.col("total_amount").desc())
 
 
 def high_fare_trips(raw: DataFrame, dollars: float = 50.0) -> DataFrame:
