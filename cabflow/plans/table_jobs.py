@@ -36,8 +36,8 @@ def trip_table_copy(spark: SparkSession, folder: str, root: str | None = None,
     """Deep copy of the partitioned trip table: same rows, same partitioning, own files."""
     root = root if root is not None else run_folder(spark, "trip_table_copy")
     source = "yellow_trips_by_vendor"
-    partitioned_trip_table(spark, folder, root, source)
-    return tables.copy_table(spark, source, name, table_path(root, name))
+    original = partitioned_trip_table(spark, folder, root, source)
+    return tables.copy_table(spark, source, name, table_path(root, name)).select(*original.columns)
 
 
 def trip_table_snapshot(spark: SparkSession, folder: str, root: str | None = None,
