@@ -76,12 +76,19 @@ def same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) ->
     return True
 
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE_OF = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
+                 "TIMESTAMP": "timestamp_ntz", "FLOAT": "float", "BOOLEAN": "boolean"}
+
+
 def assert_matches_sql(df, con, sql: str) -> None:
-    """The DataFrame equals the SQL result as a bag, with the same column names."""
+    """The DataFrame equals the SQL result as a bag, with the same column names and types."""
     res = con.execute(sql)
     expected = res.fetchall()
     names = [d[0] for d in res.description]
     assert df.columns == names
+    types = [SPARK_TYPE_OF.get(str(d[1]), str(d[1])) for d in res.description]
+    assert [t for _, t in df.dtypes] == types
     actual = [tuple(r) for r in df.collect()]
     if not same_rows(actual, expected):
         # Sort both for a readable diff on failure.
