@@ -81,6 +81,32 @@ def test_widen_schema_rejects_reordered_or_renamed_columns():
     with pytest.raises(ValueError):
         ingest.widen_schema(YELLOW_SCHEMA, renamed)
     assert ingest.widen_schema(YELLOW_SCHEMA, YELLOW_WIDE_SCHEMA) == YELLOW_WIDE_SCHEMA
+    assert ingest.widen_schema(YELLOW_WIDE_SCHEMA, YELLOW_SCHEMA) == YELLOW_WIDE_SCHEMA
+
+
+def test_evolving_ingest_stops_on_a_renamed_column(spark, root, trips):
+    landing, name = f"{root}/landing", "ingest_renamed"
+    path, ck = table_path(root, name), checkpoint_path(root, name)
+    _land(trips, landing)
+    ingest.ingest_evolving(spark, landing, name, path, ck)
+    _land(trips.withColumnRenamed("fare_amount", "fare").limit(3), landing)
+    with pytest.raises(ValueError):
+        ingest.ingest_evolving(spark, landing, name, path, ck)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == trips.count()
+
+
+def test_evolving_ingest_from_csv_headers(spark, root, trips):
+    landing, name = f"{root}/csv", "ingest_evolving_csv"
+    path, ck = table_path(root, name), checkpoint_path(root, name)
+    _land(trips, landing, "csv")
+    ingest.ingest_evolving(spark, landing, name, path, ck, fmt="csv")
+    _land(trips.limit(4).withColumn("airport_fee", F.lit(1.25)), landing, "csv")
+    ingest.ingest_evolving(spark, landing, name, path, ck, fmt="csv")
+    spark.catalog.refreshTable(name)
+    out = spark.table(name)
+    assert out.columns[-1] == "airport_fee" and out.count() == trips.count() + 4
+    assert out.filter(F.col("airport_fee") == "1.25").count() == 4
 
 
 def test_csv_stream_fails_on_reordered_header(spark, root, trips):
