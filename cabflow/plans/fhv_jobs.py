@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators import fhv
 from cabflow.plans import inputs
-from cabflow.sources.tables import register_table
+from cabflow.sources.tables import overwrite_table
 from cabflow.storage import run_folder
 
 
@@ -21,10 +21,7 @@ def upsert_base_table(spark: SparkSession, incoming: DataFrame, name: str, folde
         merged = fhv.upsert_registrations(spark.table(name), incoming)
     else:
         merged = fhv.latest_registrations(incoming)
-    version = run_folder(spark, "v").rsplit("/", 1)[1]
-    path = f"{folder.rstrip('/')}/{name}/{version}"
-    merged.write.mode("errorifexists").parquet(path)
-    return register_table(spark, name, path)
+    return overwrite_table(merged, name, f"{folder.rstrip('/')}/{name}")
 
 
 def fhv_base_upsert(spark: SparkSession, folder: str, root: str | None = None,

@@ -74,8 +74,9 @@ def external_trip_table(spark: SparkSession, folder: str, root: str | None = Non
     root = root if root is not None else run_folder(spark, "external_trip_table")
     path = table_path(root, name)
     tables.external_table(clean_trips(inputs.raw_yellow(spark, folder), YELLOW), name, path)
+    location = tables.table_location(spark, name)
     tables.drop_table(spark, name)
-    return tables.register_table(spark, name, path)
+    return tables.register_table(spark, name, location)
 
 
 def constrained_trip_table(spark: SparkSession, folder: str, root: str | None = None,

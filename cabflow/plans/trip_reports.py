@@ -164,8 +164,9 @@ VENDOR_DAILY_SCHEMA = "VendorID int, pickup_date string, total_passenger_count b
 
 
 def vendor_daily_passengers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Passengers per vendor and pickup day, exported as a headered CSV folder (replacing its
-    contents) and read back from it."""
+    """Passengers per vendor and pickup day, exported as a headered CSV folder and read back
+    from it. Each export is a new folder under ``target``, which supersedes earlier ones."""
     target = target if target is not None else run_folder(spark, "vendor_daily_passengers")
-    export_csv(reports.vendor_daily_passengers(june_valid_yellow_trips(spark, folder)), target)
-    return read_declared(spark, target, StructType.fromDDL(VENDOR_DAILY_SCHEMA), "csv")
+    exported = export_csv(reports.vendor_daily_passengers(june_valid_yellow_trips(spark, folder)),
+                          target)
+    return read_declared(spark, exported, StructType.fromDDL(VENDOR_DAILY_SCHEMA), "csv")

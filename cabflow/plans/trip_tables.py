@@ -15,7 +15,7 @@ from cabflow.operators.views import permanent_view, strict_trips_sql
 from cabflow.plans import inputs
 from cabflow.schemas import CONFORMED_SCHEMA, GREEN, GREEN_SCHEMA, YELLOW, YELLOW_SCHEMA
 from cabflow.sources.feeds import table_file
-from cabflow.sources.tables import overwrite_table, register_table
+from cabflow.sources.tables import overwrite_table, register_table, table_location
 from cabflow.storage import run_folder, table_path
 
 
@@ -55,8 +55,9 @@ def combined_trip_table(spark: SparkSession, folder: str, root: str | None = Non
     combined = combined_from_raw(inputs.raw_yellow(spark, folder), inputs.raw_green(spark, folder),
                                  year)
     out = overwrite_table(combined, name, path, partition_by=["taxiType"])
+    location = table_location(spark, name)
     for table, fleet in zip(fleet_tables, (YELLOW.label, GREEN.label)):
-        register_table(spark, table, f"{path}/taxiType={fleet}", schema=CONFORMED_SCHEMA)
+        register_table(spark, table, f"{location}/taxiType={fleet}", schema=CONFORMED_SCHEMA)
     return out
 
 

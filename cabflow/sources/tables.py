@@ -2,7 +2,10 @@
 the load audit.
 
 Tables are Parquet files at an explicit location registered in the session catalog, so a new
-session (or another cluster) can register them again from the same path.
+session (or another cluster) can register them again from the same path. Replacing a table
+never deletes anything: each replacement is written to a new version folder under the
+table's path and the table is pointed at it, so earlier versions (and anything else already
+at the path) stay untouched and readers of an earlier version keep working.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.operators.cleaning import unpivot_counts
-from cabflow.storage import path_exists
+from cabflow.storage import new_version_folder, path_exists, version_base
 
 
 def _quote(name: str) -> str:
@@ -25,18 +28,27 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _staging_name(name: str) -> str:
+    return f"{name}__staging_{uuid.uuid4().hex[:8]}"
+
+
 def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None, comment: str | None = None) -> DataFrame:
-    """Replace table ``name`` with ``df``, its files at ``path``; return a read of the table.
+    """Replace table ``name`` with ``df``; return a read of the table.
 
-    Running the same write twice leaves the same table. The input must not read ``path``
-    itself; stage a self-referencing result first.
+    The rows are written to a new version folder under ``path`` as a staging table, which then
+    takes the table's name. Running the same write twice leaves the same table, and ``df`` may
+    read the table it replaces. The swap of names is not atomic: a reader between the two
+    catalog steps finds no table.
     """
     spark = df.sparkSession
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
+    staging = _staging_name(name)
+    writer = df.write.format(fmt).mode("errorifexists").option("path", new_version_folder(path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(comment)}")
     return spark.table(name)
@@ -162,10 +174,14 @@ def snapshot_view(spark: SparkSession, source: str, name: str) -> DataFrame:
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace the contents of folder ``path`` with headered CSV files."""
-    (df.write.mode("overwrite").option("header", "true")
-     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
+def export_csv(df: DataFrame, path: str) -> str:
+    """Export ``df`` as headered CSV files in a new version folder under ``path`` and return
+    that folder: the latest export replaces earlier ones for whoever reads the returned
+    folder, and nothing earlier is deleted."""
+    target = new_version_folder(path)
+    (df.write.mode("errorifexists").option("header", "true")
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(target))
+    return target
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -248,7 +264,7 @@ def audit_folder(table_path: str) -> str:
 
 
 def _audit_path(spark: SparkSession, name: str) -> str:
-    return audit_folder(table_location(spark, name))
+    return audit_folder(version_base(table_location(spark, name)))
 
 
 def load_history(spark: SparkSession, name: str) -> DataFrame:
@@ -282,7 +298,7 @@ def audited_write(df: DataFrame, name: str, path: str, mode: str = "append",
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "overwrite" or not exists:
-        counted.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(name)
+        overwrite_table(counted, name, path)
     else:
         counted.select(*spark.table(name).columns).write.insertInto(name)
     rows = int(obs.get.get("rows", 0))

@@ -7,7 +7,9 @@ from durable files. A local session without that setting gets a fresh folder of
 
 from __future__ import annotations
 
+import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -81,3 +83,34 @@ def data_files(spark: SparkSession, folder: str, limit: int | None = None) -> li
     found.sort()
     paths = [p for _, p in found]
     return paths[:limit] if limit is not None else paths
+
+
+_VERSION = re.compile(r"/v\d{15}-[0-9a-f]{8}$")
+
+
+def new_version_folder(path: str) -> str:
+    """A new, unused folder under ``path`` for one version of a table or export; names sort
+    by creation time."""
+    return f"{path.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_base(location: str) -> str:
+    """The folder holding a table's versions, given the location of one version."""
+    return _VERSION.sub("", location.rstrip("/"))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (and nothing else: callers
+    pass only paths they created themselves)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` fully qualified by its file system (scheme and authority added), for
+    comparing locations written in different forms."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")

@@ -7,18 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.operators.reports import raw_vendor_trip_count
 from cabflow.schemas import YELLOW_SCHEMA
-from cabflow.sources.tables import overwrite_table
+from cabflow.sources.tables import overwrite_table, table_location
+from cabflow.storage import remove_own_folder
 from cabflow.streaming.ingest import await_done, file_stream
 
 
+# Versions of a rewritten result table kept by a running query: the current one and the one
+# before, so a reader that resolved the table just before a rewrite can still finish.
+KEEP_VERSIONS = 2
+
+
 def overwrite_each_batch(table: str, path: str):
     """A ``foreachBatch`` function replacing ``table`` with each batch's complete result.
 
     Rewriting the whole result is idempotent, so a batch replayed after a failure leaves the
-    same table.
+    same table. Each rewrite is a new version folder; the query removes the older versions it
+    wrote itself during this run, keeping ``KEEP_VERSIONS``.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         overwrite_table(batch, table, path)
+        written.append(table_location(spark, table))
+        while len(written) > KEEP_VERSIONS:
+            remove_own_folder(spark, written.pop(0))
     return write
 
 

@@ -72,8 +72,7 @@ def test_create_table_as_and_literal_rows(spark, root):
 
 def test_csv_readers_and_views(spark, root):
     rows = [yellow_row(o) for _, o in case_rows()]
-    folder = f"{root}/csv"
-    tables.export_csv(spark.createDataFrame(rows, YELLOW_SCHEMA), folder)
+    folder = tables.export_csv(spark.createDataFrame(rows, YELLOW_SCHEMA), f"{root}/csv")
     typed = files.csv_typed(spark, folder, YELLOW_SCHEMA)
     assert typed.exceptAll(spark.createDataFrame(rows, YELLOW_SCHEMA)).count() == 0
     text = files.csv_strings(spark, folder)

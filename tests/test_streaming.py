@@ -210,10 +210,14 @@ def test_replayed_batch_writes_no_duplicates(spark, root, trips, sf_small):
     from cabflow.plans import inputs
     zones = inputs.zones(spark, sf_small)
     flow = quality_flow.FlowTables(root)
-    write = quality_flow.checked_batch_writer(flow.path(flow.silver), flow.events, TRIP_RULES)
+    write = quality_flow.checked_batch_writer(flow.path(flow.silver), flow.events, TRIP_RULES,
+                                              flow.commits)
     batch = quality_flow.joined_trips(trips, zones)
+    # An attempt that wrote its rows but failed before committing is never read.
+    batch.write.parquet(f"{flow.path(flow.silver)}/batch_id=0/attempt=aunfinished")
     write(batch, 0)
     write(batch, 0)
-    assert quality_flow.pipeline_events(spark, flow).count() == len(TRIP_RULES)
+    write(batch, 1)
+    assert quality_flow.pipeline_events(spark, flow).count() == 2 * len(TRIP_RULES)
     assert quality_flow.silver_table(spark, flow).count() == \
-        quality_flow.apply_expectations(batch).count()
+        2 * quality_flow.apply_expectations(batch).count()

@@ -84,8 +84,21 @@ def test_load_history_replay_adds_nothing(spark, sf_small, root):
 def test_external_table_survives_drop(spark, sf_small, root):
     out = table_jobs.external_trip_table(spark, sf_small, root)
     assert out.count() > 0
+    location = tables.table_location(spark, "external_yellow_trips")
+    assert location.rstrip("/").rsplit("/", 2)[-2] == "external_yellow_trips"
     tables.drop_table(spark, "external_yellow_trips")
-    assert spark.read.parquet(table_path(root, "external_yellow_trips")).count() == out.count()
+    assert spark.read.parquet(location).count() == out.count()
+
+
+def test_overwrite_keeps_earlier_files_and_may_read_itself(spark, root):
+    name, path = _name("versions"), table_path(root, "versions")
+    first = tables.overwrite_table(spark.range(3), name, path)
+    old = tables.table_location(spark, name)
+    assert first.count() == 3
+    doubled = tables.overwrite_table(spark.table(name).union(spark.table(name)), name, path)
+    assert doubled.count() == 6
+    assert tables.table_location(spark, name) != old
+    assert spark.read.parquet(old).count() == 3
 
 
 def test_upsert_keeps_latest_and_is_idempotent(spark, root):
@@ -143,9 +156,7 @@ def test_zone_text_kept_exactly(spark, tmp_path):
 
 
 def _csv_folder(spark, root, rows):
-    folder = f"{root}/csv"
-    tables.export_csv(spark.createDataFrame(rows, YELLOW_SCHEMA), folder)
-    return folder
+    return tables.export_csv(spark.createDataFrame(rows, YELLOW_SCHEMA), f"{root}/csv")
 
 
 def test_failfast_rejects_bad_value_even_in_unused_column(spark, root, tmp_path):
