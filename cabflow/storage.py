@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -67,22 +67,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def data_files(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
-    """Paths of the data files directly in ``folder`` (names starting with ``_`` or ``.`` are
-    bookkeeping and skipped), oldest first, at most ``limit`` of them."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            found.append((status.getModificationTime(), status.getPath().toString()))
-    found.sort()
-    paths = [p for _, p in found]
-    return paths[:limit] if limit is not None else paths
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files in a landing folder as a DataFrame of (path, modificationTime).
+
+    Listed by Spark's file index (in parallel for large folders), reading no file contents;
+    bookkeeping files (names starting with ``_`` or ``.``) are skipped.
+    """
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "path string, modificationTime timestamp")
+    return spark.read.format("binaryFile").load(folder).select("path", "modificationTime")
+
+
+def data_files(spark: SparkSession, folder: str, limit: int) -> list[str]:
+    """Paths of the ``limit`` oldest data files in ``folder``."""
+    oldest = landed_files(spark, folder).orderBy("modificationTime", "path").limit(limit)
+    return [r["path"] for r in oldest.collect()]
 
 
 _VERSION = re.compile(r"/v\d{15}-[0-9a-f]{8}$")
