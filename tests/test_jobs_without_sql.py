@@ -82,3 +82,13 @@ def test_registry_upsert_matches_brute_force(spark, request, folder, root):
         assert moment({"date": row.date, "time": row.time}) == best[row.license_number]
     assert not out.license_number.duplicated().any()
     assert isinstance(out, pd.DataFrame)
+
+
+def test_views_are_visible_from_other_sessions(spark, sf_small):
+    shared = raw_views.costly_trips_sorted(spark, sf_small)
+    other = spark.newSession()
+    totals = [r["total_amount"] for r in other.table("global_temp.costly_yellow_trips").collect()]
+    assert totals == sorted(totals, reverse=True) and len(totals) == shared.count()
+    stored = raw_views.loaded_trips_view(spark, sf_small)
+    assert other.table("loaded_yellow_trips").count() == stored.count()
+    assert stored.filter(F.col("passenger_count") < 4).count() == 0
