@@ -105,10 +105,16 @@ def create_table_as(spark: SparkSession, name: str, query: str, path: str,
 
 
 def create_typed_table(spark: SparkSession, name: str, schema: StructType,
-                       location: str | None = None) -> DataFrame:
-    """Create an empty typed Parquet table (and its database) if they are absent."""
+                       location: str | None = None,
+                       database_location: str | None = None) -> DataFrame:
+    """Create an empty typed Parquet table (and its database) if they are absent.
+
+    ``location`` places the table's files; ``database_location`` gives a new database its
+    own folder instead of the warehouse default.
+    """
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        db_loc = f" LOCATION {_sql_text(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`{db_loc}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     loc = f" LOCATION {_sql_text(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{loc}")

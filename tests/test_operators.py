@@ -62,7 +62,8 @@ def test_create_table_as_and_literal_rows(spark, root):
         table_path(root, "loaded"))
     assert out.count() == sum(1 for _, o in case_rows() if (o.get("passenger_count", 1) or 0) >= 4)
     name = "zones_db_test.zone_rows"
-    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, table_path(root, "zone_rows"))
+    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, table_path(root, "zone_rows"),
+                              database_location=f"{root}/zones_db")
     # Made-up zone rows typed as literal values.
     rows = [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "NV", "N/A")]
     out = tables.insert_rows(spark, name, rows)
