@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.predicates import valid_trip_year
-from cabflow.operators import reports
 from cabflow.operators.cleaning import profile_counts, unpivot_counts
-from cabflow.operators.views import temp_view
+from cabflow.plans.trip_tables import raw_table
 from cabflow.plans import inputs
 from cabflow.schemas import GREEN, YELLOW
 
@@ -42,8 +41,18 @@ def layer_row_counts(spark: SparkSession, folder: str, year: int = 2019) -> Data
                                    "combined"], "layer")
 
 
+VENDOR_COUNT_VIEW = "SELECT VendorID, count(*) AS total_trip_count FROM {raw} GROUP BY VendorID"
+
+
 def raw_vendor_trip_count(spark: SparkSession, folder: str,
                           name: str = "raw_vendor_trip_count") -> DataFrame:
-    """Trips per vendor over raw yellow rows, as a view that re-reads its source on every use
-    (so it follows ingestion)."""
-    return temp_view(reports.raw_vendor_trip_count(inputs.raw_yellow(spark, folder)), name)
+    """Trips per vendor over raw yellow rows, as a view that follows ingestion.
+
+    The raw feed is registered as a table and the view is defined in SQL over that table, so
+    every use resolves the table afresh: files landed in its folder show after a
+    ``REFRESH TABLE``. (A view built from a DataFrame would keep the file list it was built
+    with.) For a continuously updated count, run the streaming vendor counts instead.
+    """
+    raw = raw_table(spark, folder, "yellow")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {VENDOR_COUNT_VIEW.format(raw=raw)}")
+    return spark.table(name)

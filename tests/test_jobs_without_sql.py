@@ -92,3 +92,18 @@ def test_views_are_visible_from_other_sessions(spark, sf_small):
     stored = raw_views.loaded_trips_view(spark, sf_small)
     assert other.table("loaded_yellow_trips").count() == stored.count()
     assert stored.filter(F.col("passenger_count") < 4).count() == 0
+
+
+def test_raw_vendor_view_follows_new_files(spark, root):
+    from cabflow.plans.load_checks import raw_vendor_trip_count
+    from cabflow.schemas import YELLOW_SCHEMA
+    from tests.rows import case_rows, yellow_row
+    folder = f"{root}/feed"
+    rows = spark.createDataFrame([yellow_row(o) for _, o in case_rows()], YELLOW_SCHEMA)
+    rows.write.parquet(f"{folder}/yellow_trips.parquet")
+    view = raw_vendor_trip_count(spark, folder)
+    assert view.agg(F.sum("total_trip_count")).first()[0] == rows.count()
+    rows.limit(5).write.mode("append").parquet(f"{folder}/yellow_trips.parquet")
+    spark.sql("REFRESH TABLE yellow_trips_raw")
+    again = spark.table("raw_vendor_trip_count").agg(F.sum("total_trip_count")).first()[0]
+    assert again == rows.count() + 5
