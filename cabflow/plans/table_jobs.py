@@ -104,6 +104,8 @@ def zone_values_table(spark: SparkSession, folder: str, root: str | None = None,
     """
     root = root if root is not None else run_folder(spark, "zone_values_table")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, table_path(root, name))
+    database = name.split(".")[0] if "." in name else None
+    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, table_path(root, name),
+                              database_location=f"{root}/databases/{database}" if database else None)
     return tables.insert_from(inputs.zones(spark, folder), name)
 
