@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators import fhv
 from cabflow.plans import inputs
-from cabflow.sources.tables import overwrite_table
+from cabflow.sources.tables import drop_table, overwrite_table
 from cabflow.storage import run_folder
 
 
@@ -31,7 +31,7 @@ def fhv_base_upsert(spark: SparkSession, folder: str, root: str | None = None,
     The registry is merged twice to show that re-applying the same records changes nothing.
     """
     root = root if root is not None else run_folder(spark, "fhv_base_upsert")
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    drop_table(spark, name)
     incoming = fhv.flatten_fhv_bases(inputs.raw_fhv_bases(spark, folder))
     upsert_base_table(spark, incoming, name, root)
     return upsert_base_table(spark, incoming, name, root)

@@ -47,7 +47,7 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    drop_table(spark, name)
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(comment)}")
@@ -80,7 +80,7 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema: StructType | None = None, **options: str) -> DataFrame:
     """Register files already at ``path`` as table ``name`` without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    drop_table(spark, name)
     kwargs = {"schema": schema} if schema is not None else {}
     spark.catalog.createTable(name, path=path, source=fmt, **kwargs, **options)
     return spark.table(name)
@@ -92,8 +92,20 @@ def external_table(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table from the catalog; an external table's files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    """Remove a table's catalog entry; its files stay where they are.
+
+    Only external tables (and views) are dropped: dropping a managed table would delete its
+    files, so a managed table of that name is an error instead.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
+    if kind in ("VIEW", "TEMPORARY"):
+        spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
 def create_table_as(spark: SparkSession, name: str, query: str, path: str,

@@ -37,8 +37,10 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    warehouse = tmp_path_factory.mktemp("warehouse")
     session = build_session("local[4]", "cabflow-tests", shuffle_partitions=8,
-                            conf={"spark.checkpoint.dir": str(checkpoints)})
+                            conf={"spark.checkpoint.dir": str(checkpoints),
+                                  "spark.sql.warehouse.dir": str(warehouse)})
     yield session
 
 

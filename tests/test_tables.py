@@ -215,3 +215,11 @@ def test_fhv_base_json_documents(spark, tmp_path):
     assert rows["B00001"]["street"] == "MAIN   STREET" and rows["B00001"]["postcode"] == 10001
     assert rows["B00001"]["location"] == "(40.5, -73.9)" and rows["B00001"]["telephone_number"] == 5555550100
     assert rows["B00002"]["city"] is None and rows["B00002"]["latitude"] is None
+
+
+def test_managed_tables_are_never_dropped(spark, root):
+    name = _name("managed")
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed"):
+        tables.overwrite_table(spark.range(5), name, table_path(root, name))
+    assert spark.table(name).count() == 3
