@@ -15,7 +15,13 @@ from cabflow.functions.predicates import nonzero_trip
 from cabflow.operators.conform import add_lineage
 from cabflow.operators.joins import join_lookup
 from cabflow.schemas import YELLOW_SCHEMA
-from cabflow.streaming.ingest import await_done, file_stream, start_append, table_stream
+from cabflow.streaming.ingest import (
+    await_done,
+    file_stream,
+    start_append,
+    stream_session,
+    table_stream,
+)
 from cabflow.streaming.vendor_counts import start_complete
 
 SILVER_TYPES = {"passenger_count": "int", "trip_distance": "float", "total_amount": "double"}
@@ -58,11 +64,12 @@ def gold_totals(silver: DataFrame) -> DataFrame:
 
 
 def gold_zone_passengers(spark: SparkSession, silver_table: str, table: str, path: str,
-                         checkpoint: str, wait: bool = True):
+                         checkpoint: str, wait: bool = True, state_partitions: int | None = None):
     """Keep the gold table equal to the running totals over the silver stream, rewriting it
-    in full after each batch. State holds one row per (zone, vendor)."""
-    query = start_complete(gold_totals(table_stream(spark, silver_table)), table, path,
-                           checkpoint, {"availableNow": True})
+    in full after each batch. State holds one row per (zone, vendor); ``state_partitions``
+    sizes it (see ``stream_session``)."""
+    silver = table_stream(stream_session(spark, state_partitions), silver_table)
+    query = start_complete(gold_totals(silver), table, path, checkpoint, {"availableNow": True})
     if not wait:
         return query
     await_done(query)

@@ -9,7 +9,7 @@ from cabflow.operators.reports import raw_vendor_trip_count
 from cabflow.schemas import YELLOW_SCHEMA
 from cabflow.sources.tables import overwrite_table, table_location
 from cabflow.storage import remove_own_folder
-from cabflow.streaming.ingest import await_done, file_stream
+from cabflow.streaming.ingest import await_done, file_stream, stream_session
 
 
 # Versions of a rewritten result table kept by a running query: the current one and the one
@@ -53,19 +53,22 @@ def vendor_count_stream(spark: SparkSession, source: str, fmt: str = "parquet")
 
 
 def vendor_counts_available_now(spark: SparkSession, source: str, table: str, path: str,
-                                checkpoint: str, fmt: str = "parquet") -> DataFrame:
-    """Process every landed file not yet counted, rewrite the result table, then stop."""
-    query = start_complete(vendor_count_stream(spark, source, fmt), table, path, checkpoint,
-                           {"availableNow": True})
+                                checkpoint: str, fmt: str = "parquet",
+                                state_partitions: int | None = None) -> DataFrame:
+    """Process every landed file not yet counted, rewrite the result table, then stop.
+    ``state_partitions`` sizes the query's state (see ``stream_session``)."""
+    query = start_complete(vendor_count_stream(stream_session(spark, state_partitions), source, fmt),
+                           table, path, checkpoint, {"availableNow": True})
     await_done(query)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
 def vendor_counts_periodic(spark: SparkSession, source: str, table: str, path: str,
-                           checkpoint: str, every: str = "4 seconds",
-                           fmt: str = "parquet") -> StreamingQuery:
+                           checkpoint: str, every: str = "4 seconds", fmt: str = "parquet",
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Start the vendor counts on a fixed interval, resuming ``checkpoint`` so counts from an
-    earlier run carry over. Returns the running query; stop it when done."""
-    return start_complete(vendor_count_stream(spark, source, fmt), table, path, checkpoint,
-                          {"processingTime": every})
+    earlier run carry over (its state partition count comes from that checkpoint). Returns
+    the running query; stop it when done."""
+    return start_complete(vendor_count_stream(stream_session(spark, state_partitions), source, fmt),
+                          table, path, checkpoint, {"processingTime": every})
