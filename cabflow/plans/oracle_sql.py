@@ -114,6 +114,13 @@ SELECT PickupLocationId, payment_type, RatecodeID, taxiType,
        SUM(total_amount) AS total_amount
 FROM combined GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""
 
+DROPOFF_ZONE_PASSENGERS_SQL = """
+SELECT z.Zone, y.VendorID, CAST(SUM(y.passenger_count) AS BIGINT) AS total_passenger_count
+FROM yellow_trips y JOIN taxi_zones z ON y.DOLocationID = z.LocationID
+WHERE y.tpep_pickup_datetime <> y.tpep_dropoff_datetime AND y.passenger_count <> 0
+  AND y.trip_distance <> 0 AND y.total_amount <> 0
+GROUP BY 1, 2"""
+
 # Vendor analysis over yellow trips valid for June 2019.
 _JUNE = """tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
     AND tpep_pickup_datetime <> tpep_dropoff_datetime AND passenger_count > 0

@@ -10,6 +10,7 @@ from cabflow.operators import reports, rollup
 from cabflow.operators.cleaning import valid_trips_month
 from cabflow.plans import inputs
 from cabflow.schemas import YELLOW
+from cabflow.streaming import multihop
 from cabflow.sources.feeds import read_declared
 from cabflow.sources.tables import export_csv, overwrite_table
 from cabflow.storage import run_folder, table_path
@@ -127,6 +128,14 @@ def trip_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.trip_rollup(inputs.combined(spark, folder))
 
 
+def dropoff_zone_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch answer of the multi-hop gold layer: passengers per drop-off zone name and vendor
+    over raw yellow trips passing the non-zero checks, from the same transforms the streaming
+    silver and gold use, to reconcile the stream against."""
+    silver = multihop.silver_rows(inputs.raw_yellow(spark, folder), inputs.zones(spark, folder))
+    return multihop.gold_totals(silver)
+
+
 # Vendor analysis ---------------------------------------------------------------------------
 
 def june_valid_yellow_trips(spark: SparkSession, folder: str, year: int = 2019,

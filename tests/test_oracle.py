@@ -27,6 +27,8 @@ JOBS = {
     "zone_payment_methods": (trip_reports.zone_payment_methods, sql.ZONE_PAYMENT_METHODS_SQL),
     "standard_rate_trips": (trip_reports.standard_rate_trips, sql.STANDARD_RATE_TRIPS_SQL),
     "trip_rollup": (trip_reports.trip_rollup, sql.TRIP_ROLLUP_SQL),
+    "dropoff_zone_passengers": (trip_reports.dropoff_zone_passengers,
+                                sql.DROPOFF_ZONE_PASSENGERS_SQL),
     "fleet_hours": (trip_reports.fleet_hours, sql.FLEET_HOURS_SQL),
     "fleet_monthly_hours": (trip_reports.fleet_monthly_hours, sql.FLEET_MONTHLY_HOURS_SQL),
     "fleet_monthly_passengers": (trip_reports.fleet_monthly_passengers,
