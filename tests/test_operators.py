@@ -118,3 +118,15 @@ def test_combined_union_matches_feed_counts(spark, sf_small):
     by_fleet = {r["taxiType"]: r["count"] for r in combined.groupBy("taxiType").count().collect()}
     assert set(by_fleet) == {"Yellow", "Green"}
     assert sum(by_fleet.values()) == combined.count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_small, capsys):
+    from cabflow.__main__ import jobs, main
+    known = jobs()
+    for name in ["zone_passengers", "trip_reports_refresh", "cleaning_row_counts",
+                 "fhv_trips_per_base", "partitioned_trip_table", "dropoff_zone_passengers"]:
+        assert name in known
+    assert "raw_table" not in known
+    main(["fleet_hours", sf_small, "--show", "5"])
+    out = capsys.readouterr().out
+    assert "TotalTripTimeHours" in out and "Yellow" in out
