@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup, in rows, that is shipped whole to every executor (a few tens of MB at the
+# widths of the trip lookups); anything larger joins by shuffle.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
