@@ -64,3 +64,14 @@ def test_vendor_month_filter_is_pushed(spark, sf_small):
     text = _formatted(trip_reports.vendor_trip_count(spark, sf_small))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-06-01T00:00)" in text
     assert "LessThan(tpep_pickup_datetime,2019-07-01T00:00)" in text
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf_small):
+    trips = inputs.combined(spark, sf_small)
+    zones, payments = inputs.zones(spark, sf_small), inputs.payments(spark, sf_small)
+    scattered = trips.repartition(37)
+    for build in [lambda t: reports.zone_trip_counts(t, zones),
+                  lambda t: reports.zone_payment_methods(t, zones, payments),
+                  reports.fleet_payments, reports.midnight_trips_monthly]:
+        a, b = build(trips), build(scattered)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
