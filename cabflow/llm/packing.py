@@ -18,12 +18,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.staging import stored
-from cabflow.llm.tokens import encoder
+from cabflow.llm.tokens import encoder, in_slices
 
 _PLACE_SCHEMA = "length int, first_rank long, end_rank long, first_sequence long, offset int"
 
@@ -37,26 +37,24 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("array<binary>")
-    def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
-        end, full = np.array([end_id], "<u4").tobytes(), 4 * capacity
-        for batch in texts:
-            pieces = []
-            for text in batch:
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in in_slices(batches):
+            rows, pieces = [], []
+            for row, text in enumerate(batch["text"].to_pylist()):
                 ids = encode(text) + end
-                first = len(ids) % full or full
-                pieces.append([ids[:first], *(ids[i:i + full] for i in range(first, len(ids), full))])
-            yield pd.Series(pieces)
-
-    length = F.octet_length("ids") / 4
-    # Every piece after the first is full.
-    return docs.select("doc_id", cut("text").alias("pieces")) \
-        .select("doc_id", (F.octet_length(F.col("pieces")[0]) / 4).alias("_first"),
-                F.posexplode("pieces").alias("piece", "ids")) \
-        .select("doc_id", "piece", F.when(F.col("piece") == 0, 0).otherwise(
-            F.col("_first") + (F.col("piece") - 1) * capacity).cast("long").alias("start"),
-            length.cast("long").alias("length"), "ids")
+                n = len(ids) // 4
+                edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+                rows += [row] * (len(edges) - 1)
+                pieces += [(i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows)), *map(pa.array, zip(*pieces))],
+                names=["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary") \
+        .withColumn("piece", F.col("piece").cast("int"))
 
 
 class _Bins:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabflow.llm.tokens import forget_words
+
 
 def document_lengths(spark: SparkSession, folder: str, end_id: int, width: int = 2,
                      block_bytes: int = 4 << 20) -> DataFrame:
@@ -30,6 +32,7 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, width: int =
 
     @F.pandas_udf("array<long>")
     def separators(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()  # the same workers may have encoded these files
         for batch in blocks:
             yield pd.Series([np.flatnonzero(np.frombuffer(b, f"<u{width}", len(b) // width) == end_id)
                              for b in batch])

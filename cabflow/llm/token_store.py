@@ -5,31 +5,32 @@ reading one of them slow. Here a zstandard dictionary is trained once on the tok
 sample of documents, and each document is compressed by itself with that shared dictionary.
 
 The store is a folder of Parquet tables. ``blocks`` holds one row per run of documents in
-ascending id order: their ids, token counts and offsets, and the compressed arrays end to end.
+ascending id order: their ids, where each starts in the shard's tokens and in the block's bytes,
+and the compressed arrays end to end.
 ``dictionary`` holds the dictionary; each block names the dictionary's hash.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabflow.llm.tokens import encoder
+from cabflow.llm.tokens import encoder, forget_words, in_slices
 
 _BLOCK_SCHEMA = pa.schema([
-    ("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-    ("n_tokens", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
+    ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
+    ("offsets", pa.list_(pa.int64())),
     ("dictionary", pa.int64()), ("payload", pa.binary())])
-_LEVEL = 3
+_LEVEL = 1
 
 
 def _dictionary(arrays: list[bytes], size: int) -> bytes:
@@ -48,13 +49,12 @@ def _shared(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 2000,
-                     sample_chars: int = 20_000, size: int = 112_640) -> bytes:
-    """Train on the token arrays of at most ``sample_docs`` documents, picked by a hash of their
-    ids, of which up to ``sample_chars`` characters count."""
-    sample = docs.select(F.substring("text", 1, sample_chars).alias("text"),
-                         F.xxhash64("doc_id", F.lit("sample")).alias("h")) \
-        .where("text <> ''").orderBy("h").limit(sample_docs).select("text").collect()
+def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000,
+                     sample_chars: int = 10_000, size: int = 65_536) -> bytes:
+    """Train on the token arrays of the first ``sample_docs`` documents with text, of which up to
+    ``sample_chars`` characters count. Any sample gives right results, only longer files."""
+    sample = docs.where("text <> ''").select(F.substring("text", 1, sample_chars).alias("text")) \
+        .limit(sample_docs).collect()
     encode = encoder(tokenizer).encode
     return _dictionary([encode(row["text"]) for row in sample], size)
 
@@ -75,38 +75,39 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         .coalesce(1).write.parquet(f"{folder}/dictionary")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / shards for i in range(1, shards)] or [1.0]
-    cuts = np.array(docs.agg(F.percentile_approx("doc_id", steps, 10_000)).first()[0] or [0])
+    cuts = docs.agg(F.percentile_approx("doc_id", steps, 10_000)).first()[0] or []
     shared = spark.sparkContext.broadcast((tokenizer, dictionary))
 
-    @F.pandas_udf("n_tokens long, frame binary")
-    def compress(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, trained = shared.value
         encode = encoder(definition).encode
         squeeze = zstandard.ZstdCompressor(level=_LEVEL, dict_data=_shared(trained)).compress
         end = np.array([end_id], "<u4").tobytes()
-        for batch in texts:
-            arrays = [encode(text) + end for text in batch]
-            yield pd.DataFrame({"n_tokens": [len(a) // 4 for a in arrays],
-                                "frame": [squeeze(a) for a in arrays]})
-
-    @F.pandas_udf("int")
-    def shard_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.where(ids.isna(), 0, np.searchsorted(cuts, ids.fillna(cuts[0]))))
+        for batch in in_slices(batches):
+            sizes, frames = [], []
+            for text in batch["text"].to_pylist():
+                ids = encode(text) + end
+                sizes.append(len(ids) // 4)
+                frames.append(squeeze(ids))
+            shard = [0 if i is None else bisect_left(cuts, i) for i in batch["doc_id"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard, pa.int32()), batch["doc_id"], pa.array(sizes), pa.array(frames)],
+                names=["shard", "doc_id", "n_tokens", "frame"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         start = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, block_docs):
-                part = batch.slice(at, block_docs).to_pydict()
-                yield pa.RecordBatch.from_pydict({
-                    "shard": part["shard"][:1], "start": [start], "doc_ids": [part["doc_id"]],
-                    "n_tokens": [part["n_tokens"]],
-                    "offsets": [list(accumulate(map(len, part["frame"]), initial=0))],
-                    "dictionary": [key], "payload": [b"".join(part["frame"])]}, _BLOCK_SCHEMA)
-                start += sum(part["n_tokens"])
-
-    frames = docs.select(F.col("doc_id").cast("long"), compress("text").alias("c")) \
-        .select(shard_of("doc_id").alias("shard"), "doc_id", "c.*")
+        for batch in in_slices(batches, block_docs):
+            part = batch.to_pydict()
+            starts = list(accumulate(part["n_tokens"], initial=start))
+            yield pa.RecordBatch.from_pydict({
+                "shard": part["shard"][:1], "doc_ids": [part["doc_id"]], "starts": [starts],
+                "offsets": [list(accumulate(map(len, part["frame"]), initial=0))],
+                "dictionary": [key], "payload": [b"".join(part["frame"])]}, _BLOCK_SCHEMA)
+            start = starts[-1]
+
+    frames = docs.select(F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(compress, "shard int, doc_id long, n_tokens long, frame binary")
     frames.repartitionById(shards, F.col("shard")) \
         .sortWithinPartitions("doc_id", "n_tokens", "frame") \
         .mapInArrow(blocks, from_arrow_schema(_BLOCK_SCHEMA)) \
@@ -117,42 +118,37 @@ def _decode(blocks: DataFrame, folder: str, doc_ids: list[int] | None = None) ->
     row = blocks.sparkSession.read.parquet(f"{folder}/dictionary").first()
     key, shared = row["hash"], blocks.sparkSession.sparkContext.broadcast(bytes(row["dictionary"]))
 
-    @F.pandas_udf("binary")
-    def expand(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        open_ = zstandard.ZstdDecompressor(dict_data=_shared(shared.value)).decompress
-        for batch in frames:
-            yield batch.map(open_)
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
+        unpack = zstandard.ZstdDecompressor(dict_data=_shared(shared.value)).decompress
+        for batch in in_slices(batches):
+            ids = pa.array([unpack(frame) for frame in batch["frame"].to_pylist()], pa.binary())
+            yield batch.drop_columns(["frame"]).append_column("ids", ids)
 
-    def document(i):
-        at = F.get("offsets", i)
-        return F.struct(
-            F.get("doc_ids", i).alias("doc_id"), F.get("n_tokens", i).alias("n_tokens"),
-            F.substring("payload", (at + 1).cast("int"), (F.get("offsets", i + 1) - at).cast("int"))
-            .alias("frame"))
+    def between(name, i):
+        return F.get(name, i + 1) - F.get(name, i)
 
+    # The last of ``starts`` and of ``offsets`` is where the block ends.
     checked = F.when(F.col("dictionary") == key, F.sequence(F.lit(0), F.size("doc_ids") - 1)) \
         .otherwise(F.raise_error(F.lit("the block was written with another dictionary")))
-    counts = F.transform("n_tokens", lambda _, i: F.aggregate(
-        F.slice("n_tokens", 1, i), F.col("start"), lambda a, b: a + b))
-    found = blocks.select(F.inline(F.arrays_zip(F.transform(checked, document).alias("d"),
-                                                counts.alias("start")))) \
-        .select("d.doc_id", "start", "d.n_tokens", "d.frame")
+    found = blocks.select(F.inline(F.transform(checked, lambda i: F.struct(
+        F.get("doc_ids", i).alias("doc_id"), (F.get("starts", i) + F.col("base")).alias("start"),
+        between("starts", i).alias("n_tokens"),
+        F.substring("payload", (F.get("offsets", i) + 1).cast("int"), between("offsets", i).cast("int"))
+        .alias("frame")))))
     if doc_ids is not None:
         found = found.where(F.col("doc_id").isin(doc_ids))
-    return found.select("doc_id", "start", "n_tokens", expand("frame").alias("ids"))
+    return found.mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _placed_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The blocks, with ``start`` counted from the beginning of the store."""
+    """The blocks, with the number of ids in the shards before theirs as ``base``."""
     blocks = spark.read.parquet(f"{folder}/blocks")
-    totals = blocks.groupBy("shard").agg(
-        F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("tokens"))
+    totals = blocks.groupBy("shard").agg(F.max(F.array_max("starts")).alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(
         Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One small row per shard, of which there are as many as shuffle partitions at writing.
-    bases = F.broadcast(totals.select("shard", before.alias("base")))
-    return blocks.join(bases, "shard").withColumn("start", F.col("start") + F.col("base")) \
-        .drop("base")
+    return blocks.join(F.broadcast(totals.select("shard", before.alias("base"))), "shard")
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,34 +10,56 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A word with its leading blank, closing punctuation, any other run, or blanks and line ends.
 _PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n.,]|\Z)|[.,]+(?=[ \n]|\Z)| ?[^ \n]+"
                      r"|[ \n]+(?![^ \n])|[ \n]")
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space other than blank and line feed; texts holding any are encoded in one go.
 _OTHER_SPACE = ("\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
                 "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-#: Pieces remembered per worker process (about 200 MB), and the longest piece remembered.
-_MOST_PIECES, _LONGEST_PIECE = 1_200_000, 40
+#: Pieces remembered per worker process (about 200 MB at most), and the longest remembered.
+_MOST_PIECES, _LONGEST_PIECE = 1_300_000, 40
 
 _ENCODERS: dict[tuple[int, int], "Encoder"] = {}
 
 
 class _Known(dict):
+    """Ids of pieces seen lately. When half of the room is used, what is known becomes the older
+    half; pieces found there move back, and the rest is forgotten at the next turn."""
+
     def __init__(self, encode):
         super().__init__()
-        self._encode = encode
+        self._encode, self._older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
         if len(piece) <= _LONGEST_PIECE:
+            if len(self) >= _MOST_PIECES // 2:
+                self._older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level models see each byte as a character: printable Latin-1 ones as themselves, the
+    others as the characters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = (b for b in range(256) if b not in printable)
+    return {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class Encoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers. Strings that look like
     special tokens count as ordinary text."""
@@ -45,19 +67,31 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known = _Known(self._whole)
+        self._model = self._tokenizer.model
+        self._lowers = self._whole("AÉ") == self._whole("aé")
+        self._strips = self._whole(" a") == self._whole("a")
+        # A single word can skip the steps before the model where they only do the above.
+        direct = all(self._word(w) == self._whole(w) for w in (" Word", "unßéen", "Ça", " ÿÀ"))
+        self._known = _Known(self._piece if direct else self._whole)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        word = word.lower() if self._lowers else word
+        word = word.lstrip() if self._strips else word
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
+    def _piece(self, piece: str) -> bytes:
+        return self._word(piece) if _WORD.fullmatch(piece) else self._whole(piece)
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if any(c in text for c in _OTHER_SPACE):
             return self._whole(text)
-        if len(self._known) > _MOST_PIECES:
-            self._known.clear()
         return b"".join(map(self._known.__getitem__, _PIECES.findall(text)))
 
 
@@ -70,6 +104,18 @@ def encoder(definition: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def forget_words() -> None:
+    """Free what this worker process remembers, before work that encodes nothing."""
+    _ENCODERS.clear()
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of long texts leaves memory soon."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def tokenizer_definition(path: str) -> str:
     """Read a tokenizer file on the driver; tasks get its text, not its path."""
     with open(path, encoding="utf-8") as file:
