@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.staging import stored
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before lower-casing, and what stands between them.
 _WORD, _BETWEEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
@@ -109,10 +111,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
              "spans", "items")
 
 
-def _with_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, *more: str) -> DataFrame:
+    """Ids and text keys of contaminated documents, stored so that Spark knows how many there are
+    when it chooses a join."""
     hits = find_contamination(docs, benchmark, window=window).where("n_hit > 0")
-    return docs, hits.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                             F.col("spans").alias("_spans"))
+    return stored(hits.select("doc_id", "text_key", *more), "contaminated").withColumnsRenamed(
+        {"doc_id": "_id", "text_key": "_key", "spans": "_spans"})
 
 
 def _same_document(docs: DataFrame) -> Column:
@@ -121,14 +125,14 @@ def _same_document(docs: DataFrame) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents without a single benchmark window."""
-    docs, hits = _with_spans(docs, benchmark, window)
+    hits = _contaminated(docs, benchmark, window)
     return docs.join(hits, _same_document(docs), "left_anti")
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Every document, with the words of benchmark windows (and what separates them from the
     next word) cut out of its text."""
-    docs, hits = _with_spans(docs, benchmark, window)
+    hits = _contaminated(docs, benchmark, window, "spans")
     pieces = F.regexp_extract_all("text", F.lit(f"({_WORD}{_BETWEEN})"))
     kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (
         (i >= s["first"]) & (i < s["first"] + s["size"]))))

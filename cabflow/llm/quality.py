@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.boosting import Trees, fit_trees
 from cabflow.llm.samples import labelled_sample
+from cabflow.llm.tokens import forget_words
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
               "n_upper", "n_digits", "n_punctuation", "n_distinct_words"]
@@ -90,6 +91,7 @@ def judge_quality(docs: DataFrame, model: Trees, least_score: float = 0.5) -> Da
 
     @F.pandas_udf(", ".join(f"{c} long" for c in STATISTICS) + ", quality_score double")
     def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in texts:
             s = np.array([statistics(t) for t in batch]).reshape(-1, len(STATISTICS))
             yield pd.DataFrame(s, columns=STATISTICS).assign(

@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from cabflow.llm.components import component_roots
 from cabflow.llm.staging import stored
+from cabflow.llm.tokens import forget_words
 
 _SEED = 42
 _BITS = 64
@@ -53,6 +54,7 @@ def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """``(doc_id, fp)``: the fingerprint of every whole text."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
+        forget_words()
         return pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
 
     return docs.select(F.col(id_column).alias("doc_id"), of(text_column).alias("fp"))
