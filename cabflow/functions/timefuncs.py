@@ -76,10 +76,12 @@ def parse_timestamp(text: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") ->
     """Parse text into a wall-clock time; text that does not match the pattern gives null.
 
     Use ``HH`` for a 24-hour clock: ``hh`` without an AM/PM marker rejects hours 00 and 13-23.
-    The parse goes through the session zone and back, which is exact unless the text names a
-    time skipped by a daylight-saving jump in that zone (a UTC session has none).
+    The text is read as UTC and counted from the epoch, so the session's zone plays no part and
+    hours that a daylight-saving jump skips there stay as they are.
     """
-    return F.try_to_timestamp(_col(text), F.lit(pattern)).cast("timestamp_ntz")
+    utc = F.try_to_timestamp(F.concat(_col(text), F.lit(" +00:00")), F.lit(pattern + " xxx"))
+    seconds = (F.unix_micros(utc) / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def reformat_timestamp(text: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

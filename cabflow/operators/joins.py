@@ -1,4 +1,4 @@
-"""Lookup joins, with broadcast only behind a size check.
+"""Lookup joins. Spark broadcasts a lookup when its size in bytes allows it, and else shuffles.
 
 Every trip join in this package is an inner equi-join against a small dimension (zones,
 payment types, rate codes, bases): a trip whose key is null or unknown drops out.
@@ -9,39 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor (a few tens of MB at the
-# widths of the trip lookups); anything larger joins by shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input. A
-    larger lookup is returned unmarked and joins by shuffle, where adaptive execution can still
-    split skewed keys.
-    """
-    if lookup.isStreaming:
-        return lookup
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def join_lookup(facts: DataFrame, fact_key: str, lookup: DataFrame, lookup_key: str,
-                columns: list[str] | None = None, max_rows: int = BROADCAST_MAX_ROWS,
-                check: bool = True) -> DataFrame:
+                columns: list[str] | None = None) -> DataFrame:
     """Inner-join ``facts`` to ``lookup`` on ``fact_key = lookup_key``, adding ``columns``.
 
     The lookup key is renamed before the join, so keys whose names differ only by case
-    (``RatecodeID`` and ``RateCodeID``) never clash. With ``check`` the lookup is broadcast
-    after an explicit row-count check; without it the choice is left to the optimizer's size
-    estimate and adaptive execution's runtime statistics, which is enough when both sides are
-    known to be small.
+    (``RatecodeID`` and ``RateCodeID``) never clash.
     """
     columns = columns if columns is not None else [c for c in lookup.columns if c != lookup_key]
     side = lookup.select(F.col(lookup_key).alias("__lookup_key"), *[F.col(c) for c in columns])
-    if check:
-        side = checked_broadcast(side, max_rows)
     return facts.join(side, facts[fact_key] == side["__lookup_key"], "inner").drop("__lookup_key")
 
 
@@ -92,7 +68,7 @@ def aggregate_by_lookup(facts: DataFrame, lookups: list[tuple[str, DataFrame, st
     partial = facts.groupBy(*fact_keys, *[k for k in by if k not in fact_keys]).agg(
         *[expr.alias(name) for name, expr in measures.items()])
     for fact_key, lookup, lookup_key, cols in lookups:
-        partial = join_lookup(partial, fact_key, lookup, lookup_key, cols, check=False)
+        partial = join_lookup(partial, fact_key, lookup, lookup_key, cols)
     out = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
     if finals:
         out = out.withColumns(finals)

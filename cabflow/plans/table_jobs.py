@@ -10,7 +10,7 @@ from cabflow.plans import inputs
 from cabflow.plans.trip_tables import yellow_trip_table
 from cabflow.schemas import GREEN, TAXI_ZONES_SCHEMA, YELLOW, YELLOW_SCHEMA
 from cabflow.sources import tables
-from cabflow.storage import run_folder, table_path
+from cabflow.storage import new_version_folder, run_folder, table_path
 
 PARTITIONED_COMMENT = "Cleaned yellow trips partitioned by vendor, with load time and source file"
 
@@ -27,7 +27,7 @@ def partitioned_trip_table(spark: SparkSession, folder: str, root: str | None =
     chosen location, adding the write time and each row's source file."""
     root = root if root is not None else run_folder(spark, "partitioned_trip_table")
     source = yellow_trip_table(spark, folder, root)
-    return tables.partitioned_table(source, name, table_path(root, name), ["VendorID"],
+    return tables.partitioned_table(source, name, new_version_folder(table_path(root, name)), ["VendorID"],
                                     comment=PARTITIONED_COMMENT)
 
 
@@ -58,7 +58,6 @@ def load_history(spark: SparkSession, folder: str, root: str | None = None,
     recording one audit row per load; replaying a load records nothing new."""
     root = root if root is not None else run_folder(spark, "load_history")
     path = table_path(root, name)
-    tables.drop_table(spark, name)
     yellow = clean_trips(inputs.raw_yellow(spark, folder), YELLOW)
     green = clean_trips(inputs.raw_green(spark, folder), GREEN)
     tables.audited_write(yellow, name, path, "overwrite", load_id="yellow-initial")
@@ -72,11 +71,10 @@ def external_trip_table(spark: SparkSession, folder: str, root: str | None = Non
     """Write the cleaned yellow trips at a chosen path, drop the table, and register the same
     path again: the files outlive the table."""
     root = root if root is not None else run_folder(spark, "external_trip_table")
-    path = table_path(root, name)
+    path = new_version_folder(table_path(root, name))
     tables.external_table(clean_trips(inputs.raw_yellow(spark, folder), YELLOW), name, path)
-    location = tables.table_location(spark, name)
     tables.drop_table(spark, name)
-    return tables.register_table(spark, name, location)
+    return tables.register_table(spark, name, path)
 
 
 def constrained_trip_table(spark: SparkSession, folder: str, root: str | None = None,
@@ -85,7 +83,7 @@ def constrained_trip_table(spark: SparkSession, folder: str, root: str | None =
     and report the violations per check; any violation leaves the table unchanged."""
     root = root if root is not None else run_folder(spark, "constrained_trip_table")
     tables.drop_table(spark, name)
-    tables.create_typed_table(spark, name, YELLOW_SCHEMA, table_path(root, name))
+    tables.create_typed_table(spark, name, YELLOW_SCHEMA, new_version_folder(table_path(root, name)))
     tables.add_checks(spark, name, TRIP_CHECKS)
     raw = inputs.raw_yellow(spark, folder)
     try:
@@ -105,7 +103,7 @@ def zone_values_table(spark: SparkSession, folder: str, root: str | None = None,
     root = root if root is not None else run_folder(spark, "zone_values_table")
     tables.drop_table(spark, name)
     database = name.split(".")[0] if "." in name else None
-    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, table_path(root, name),
+    tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, new_version_folder(table_path(root, name)),
                               database_location=f"{root}/databases/{database}" if database else None)
     return tables.insert_from(inputs.zones(spark, folder), name)
 

@@ -13,7 +13,7 @@ from cabflow.schemas import YELLOW
 from cabflow.streaming import multihop
 from cabflow.sources.feeds import read_declared
 from cabflow.sources.tables import export_csv, overwrite_table
-from cabflow.storage import run_folder, table_path
+from cabflow.storage import new_version_folder, run_folder, table_path
 
 
 def _saved(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
@@ -177,5 +177,5 @@ def vendor_daily_passengers(spark: SparkSession, folder: str, target: str | None
     from it. Each export is a new folder under ``target``, which supersedes earlier ones."""
     target = target if target is not None else run_folder(spark, "vendor_daily_passengers")
     exported = export_csv(reports.vendor_daily_passengers(june_valid_yellow_trips(spark, folder)),
-                          target)
+                          new_version_folder(target))
     return read_declared(spark, exported, StructType.fromDDL(VENDOR_DAILY_SCHEMA), "csv")

@@ -15,7 +15,7 @@ from cabflow.operators.views import permanent_view, strict_trips_sql
 from cabflow.plans import inputs
 from cabflow.schemas import CONFORMED_SCHEMA, GREEN, GREEN_SCHEMA, YELLOW, YELLOW_SCHEMA
 from cabflow.sources.feeds import table_file
-from cabflow.sources.tables import overwrite_table, register_table, table_location
+from cabflow.sources.tables import drop_table, overwrite_table
 from cabflow.storage import run_folder, table_path
 
 
@@ -46,18 +46,19 @@ def combined_trip_table(spark: SparkSession, folder: str, root: str | None = Non
     """Clean both feeds and write their tagged union as the combined trip table that every
     fleet and zone report reads.
 
-    The table is partitioned by ``taxiType``, and the cleaned yellow and green tables are
-    registered over its two partition folders, so the cleaned trips are written once, not
-    once per fleet and again combined, and a fleet filter reads only its own files.
+    The table is partitioned by ``taxiType``, and the cleaned yellow and green tables are views
+    of their part of it, so the cleaned trips are written once, not once per fleet and again
+    combined, and a fleet filter reads only its own files.
     """
     root = _job_root(spark, "combined_trip_table", root)
     path = table_path(root, name)
     combined = combined_from_raw(inputs.raw_yellow(spark, folder), inputs.raw_green(spark, folder),
                                  year)
     out = overwrite_table(combined, name, path, partition_by=["taxiType"])
-    location = table_location(spark, name)
+    columns = ", ".join(CONFORMED_SCHEMA.names)
     for table, fleet in zip(fleet_tables, (YELLOW.label, GREEN.label)):
-        register_table(spark, table, f"{location}/taxiType={fleet}", schema=CONFORMED_SCHEMA)
+        drop_table(spark, table)
+        spark.sql(f"CREATE VIEW {table} AS SELECT {columns} FROM {name} WHERE taxiType = '{fleet}'")
     return out
 
 

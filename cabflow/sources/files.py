@@ -45,7 +45,7 @@ def csv_failfast(spark: SparkSession, path: str, schema: StructType | str, sep:
 def csv_view(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
              **options: str) -> DataFrame:
     """Expose CSV files as a temporary view without copying them."""
-    opts = {"header": "true", **options}
+    opts = {"header": "true", "enforceSchema": "false", **options}
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
@@ -58,6 +58,7 @@ def csv_table(spark: SparkSession, name: str, path: str, schema: StructType,
     """Register a folder of headered CSV files as a table in place. Files landing later show
     after ``refresh``."""
     options.setdefault("timestampNTZFormat", CSV_TIME_FORMAT)
+    options.setdefault("enforceSchema", "false")
     return register_table(spark, name, path, "csv", schema, header="true", **options)
 
 

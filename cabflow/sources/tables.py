@@ -5,22 +5,26 @@ Tables are Parquet files at an explicit location registered in the session catal
 session (or another cluster) can register them again from the same path. Replacing a table
 never deletes anything: each replacement is written to a new version folder under the
 table's path and the table is pointed at it, so earlier versions (and anything else already
-at the path) stay untouched and readers of an earlier version keep working.
+at the path) stay untouched and readers of an earlier version keep working. Writes to a path
+that the caller wants to read directly go to that very path, which must not hold data yet.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.operators.cleaning import unpivot_counts
-from cabflow.storage import new_version_folder, path_exists, version_base
+from cabflow.storage import new_version_folder, path_exists
 
 
-def _quote(name: str) -> str:
+def quoted_name(name: str) -> str:
+    """A table name, with its database if it has one, quoted for SQL."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -36,24 +40,57 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None, comment: str | None = None) -> DataFrame:
     """Replace table ``name`` with ``df``; return a read of the table.
 
-    The rows are written to a new version folder under ``path`` as a staging table, which then
-    takes the table's name. Running the same write twice leaves the same table, and ``df`` may
-    read the table it replaces. The swap of names is not atomic: a reader between the two
-    catalog steps finds no table.
+    The rows are written to a new version folder under ``path``. If the table has the same
+    columns already, it is then pointed at that folder in one catalog step, so a reader finds
+    the old rows or the new ones. A table whose columns changed is made anew and takes the
+    name; a reader between those two steps finds no table. Running the same write twice leaves
+    the same table, and ``df`` may read the table it replaces.
     """
     spark = df.sparkSession
-    staging = _staging_name(name)
-    writer = df.write.format(fmt).mode("errorifexists").option("path", new_version_folder(path))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
-    drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    location = new_version_folder(path)
+    if _same_layout(spark, name, df, partition_by or [], fmt):
+        writer = df.write.format(fmt).mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(location)
+        spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {_sql_text(location)}")
+        spark.catalog.refreshTable(name)
+    else:
+        staging = _staging_name(name)
+        _save_as(df, staging, location, fmt, partition_by)
+        drop_table(spark, name)
+        spark.sql(f"ALTER TABLE {quoted_name(staging)} RENAME TO {quoted_name(name)}")
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_sql_text(comment)}")
+        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {_sql_text(comment)}")
     return spark.table(name)
 
 
+def _save_as(df: DataFrame, name: str, path: str, fmt: str = "parquet",
+             partition_by: list[str] | None = None) -> None:
+    writer = df.write.format(fmt).mode("errorifexists").option("path", path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+
+
+def _same_layout(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str],
+                 fmt: str) -> bool:
+    """Whether ``name`` is an external table with the columns, partitioning and format that a
+    write of ``df`` gives."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return False
+    described = {r["col_name"]: r["data_type"] for r in
+                 spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").collect()}
+    order = [c for c in df.columns if c not in partition_by] + partition_by
+    types = dict(df.dtypes)
+    return (spark.table(name).dtypes == [(c, types[c]) for c in order]
+            and partition_columns(spark, name) == partition_by
+            and described.get("Provider", "").lower() == fmt)
+
+
+def _unused(spark: SparkSession, path: str) -> str:
+    """``path``, which must not hold data: what lies at a caller's path is never removed."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; name a new folder or remove it first")
+    return path
+
+
 def table_comment(spark: SparkSession, name: str) -> str | None:
     """The comment stored with a table, if any."""
     return spark.catalog.getTable(name).description
@@ -61,7 +98,7 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a catalog table."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").collect():
         if row["col_name"] == "Location":
             return row["data_type"]
     raise ValueError(f"table {name} has no location")
@@ -87,8 +124,10 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def external_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write ``df`` as an external table at ``path``. Dropping the table keeps the files."""
-    return overwrite_table(df, name, path)
+    """Write ``df`` as files in the new folder ``path`` and register them as a table. Dropping
+    the table keeps the files."""
+    df.write.parquet(_unused(df.sparkSession, path))
+    return register_table(df.sparkSession, name, path)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -103,9 +142,9 @@ def drop_table(spark: SparkSession, name: str) -> None:
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")
     if kind in ("VIEW", "TEMPORARY"):
-        spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+        spark.sql(f"DROP VIEW IF EXISTS {quoted_name(name)}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted_name(name)}")
 
 
 def create_table_as(spark: SparkSession, name: str, query: str, path: str,
@@ -129,17 +168,18 @@ def create_typed_table(spark: SparkSession, name: str, schema: StructType,
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`{db_loc}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     loc = f" LOCATION {_sql_text(location)}" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted_name(name)} ({cols}) USING parquet{loc}")
     return spark.table(name)
 
 
 def insert_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    """Append literal rows to a typed table with ``INSERT INTO ... VALUES``."""
+    """Append a few literal rows to a typed table with ``INSERT INTO ... VALUES``."""
     if rows:
-        table_schema = spark.table(name).schema
-        spark.createDataFrame(rows, table_schema).createOrReplaceTempView("__insert_rows")
-        spark.sql(f"INSERT INTO {_quote(name)} SELECT * FROM __insert_rows")
-        spark.catalog.dropTempView("__insert_rows")
+        kinds = [kind for _, kind in spark.table(name).dtypes]
+        values = {f"v{i}_{j}": v for i, row in enumerate(rows) for j, v in enumerate(row)}
+        literal = ", ".join("(" + ", ".join(f"CAST(:v{i}_{j} AS {kind})" for j, kind in enumerate(kinds)) + ")"
+                            for i in range(len(rows)))
+        spark.sql(f"INSERT INTO {quoted_name(name)} VALUES {literal}", args=values)
     return spark.table(name)
 
 
@@ -154,14 +194,18 @@ def insert_from(df: DataFrame, name: str) -> DataFrame:
 def partitioned_table(df: DataFrame, name: str, path: str, by: list[str],
                       comment: str | None = None, time_col: str = "updated",
                       file_col: str = "source_file") -> DataFrame:
-    """Write a commented table partitioned by ``by`` at ``path``, adding the write time and
-    the file each row was read from. ``df`` must be a plain file or table scan (possibly
+    """Write a commented table partitioned by ``by`` in the new folder ``path``, adding the write
+    time and the file each row was read from. ``df`` must be a plain file or table scan (possibly
     filtered or projected), since the source file is taken from the scan's metadata."""
     lined = df.select(*[F.col(c) for c in df.columns],
                       F.current_timestamp().alias(time_col),
                       F.col("_metadata.file_path").alias(file_col))
-    out = overwrite_table(lined, name, path, partition_by=by, comment=comment)
-    return out.select(*lined.columns)
+    spark = df.sparkSession
+    drop_table(spark, name)
+    _save_as(lined, name, _unused(spark, path), partition_by=by)
+    if comment is not None:
+        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {_sql_text(comment)}")
+    return spark.table(name).select(*lined.columns)
 
 
 def copy_table(spark: SparkSession, source: str, target: str, path: str) -> DataFrame:
@@ -179,7 +223,7 @@ def snapshot_view(spark: SparkSession, source: str, name: str) -> DataFrame:
     snapshot reads, so take a copy instead when the source will be replaced.
     """
     src = spark.table(source)
-    files = src.inputFiles()
+    files = [unquote(f) for f in src.inputFiles()]
     location = table_location(spark, source)
     reader = spark.read.schema(src.schema).option("basePath", location)
     snap = reader.parquet(*files) if files else spark.createDataFrame([], src.schema)
@@ -193,13 +237,10 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Export ``df`` as headered CSV files in a new version folder under ``path`` and return
-    that folder: the latest export replaces earlier ones for whoever reads the returned
-    folder, and nothing earlier is deleted."""
-    target = new_version_folder(path)
-    (df.write.mode("errorifexists").option("header", "true")
-     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(target))
-    return target
+    """Export ``df`` as headered CSV files in the new folder ``path``; return that folder."""
+    (df.write.option("header", "true").option("timestampNTZFormat", CSV_TIME_FORMAT)
+     .csv(_unused(df.sparkSession, path)))
+    return path
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -233,13 +274,13 @@ def add_checks(spark: SparkSession, name: str, checks: dict[str, str]) -> dict[s
     if bad:
         raise ValueError(f"existing rows of {name} violate {[r['check'] for r in bad]}")
     props = ", ".join(f"{_sql_text(_CHECK_PREFIX + k)} = {_sql_text(v)}" for k, v in checks.items())
-    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({props})")
+    spark.sql(f"ALTER TABLE {quoted_name(name)} SET TBLPROPERTIES ({props})")
     return table_checks(spark, name)
 
 
 def table_checks(spark: SparkSession, name: str) -> dict[str, str]:
     """The named checks stored with a table."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").collect()
     return {r["key"][len(_CHECK_PREFIX):]: r["value"] for r in rows
             if r["key"].startswith(_CHECK_PREFIX)}
 
@@ -269,60 +310,60 @@ def guarded_append(df: DataFrame, name: str) -> dict[str, int]:
 
 
 # ---------------------------------------------------------------------------
-# Load audit: one row per write, stored beside the table's files.
+# Audited tables: each load has a folder of its own and counts from the moment its audit row is
+# written. The table is a view over the folders that count.
 # ---------------------------------------------------------------------------
 
-AUDIT_SUFFIX = ".load_history"
-
-
-def audit_folder(table_path: str) -> str:
-    """The audit folder kept beside a table's folder (outside it, so that an overwrite of the
-    table does not remove its history)."""
-    return table_path.rstrip("/") + AUDIT_SUFFIX
+_AUDIT_SCHEMA = ("version bigint, operation string, num_rows bigint, load_id string, folder string, "
+                 "load_time timestamp")
+_AUDIT_PROPERTY = "audit.path"
 
 
-def _audit_path(spark: SparkSession, name: str) -> str:
-    return audit_folder(version_base(table_location(spark, name)))
+def _audit(spark: SparkSession, path: str) -> DataFrame:
+    folder = f"{path.rstrip('/')}/load_history"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], _AUDIT_SCHEMA)
+    return spark.read.schema(_AUDIT_SCHEMA).parquet(folder)
 
 
 def load_history(spark: SparkSession, name: str) -> DataFrame:
     """Audit rows of a table's loads: version, operation, num_rows, load_time."""
-    path = _audit_path(spark, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [], "version bigint, operation string, num_rows bigint, load_time timestamp")
-    return spark.read.parquet(path).select("version", "operation", "num_rows", "load_time")
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").where(F.col("key") == _AUDIT_PROPERTY)
+    return _audit(spark, rows.first()["value"]).select("version", "operation", "num_rows", "load_time")
+
+
+def _show_loads(spark: SparkSession, name: str, path: str) -> None:
+    """Point ``name`` at the loads since the last overwrite."""
+    loads = _audit(spark, path).orderBy("version").collect()
+    first = max(i for i, r in enumerate(loads) if r["operation"] == "overwrite" or i == 0)
+    columns = ", ".join(f"`{c}`" for c in spark.read.parquet(loads[first]["folder"]).columns)
+    parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{r['folder']}`" for r in loads[first:])
+    drop_table(spark, name)
+    spark.sql(f"CREATE VIEW {quoted_name(name)} TBLPROPERTIES ({_sql_text(_AUDIT_PROPERTY)} = "
+              f"{_sql_text(path)}) AS {parts}")
 
 
 def audited_write(df: DataFrame, name: str, path: str, mode: str = "append",
                   load_id: str | None = None) -> int:
     """Write ``df`` to table ``name`` (``overwrite`` or ``append``) and record an audit row.
 
-    The rows written are counted while writing (an observed metric, no second pass). A load
-    whose ``load_id`` is already recorded is a replay: nothing is written again and no second
-    audit row appears. Returns the load's version number.
+    The rows are counted while writing. Writing the audit row is what commits a load: after a
+    crash before it, the load's files are never read, and repeating the load writes it once. A
+    load whose ``load_id`` is recorded under ``path`` is a replay, also in a session that doesn't
+    know the table yet: nothing is written again. Returns the load's version number. One writer
+    at a time.
     """
     spark = df.sparkSession
     load_id = load_id or uuid.uuid4().hex
-    exists = spark.catalog.tableExists(name)
-    audit_dir = audit_folder(path)
-    version = 0
-    if exists and path_exists(spark, audit_dir):
-        done = spark.read.parquet(audit_dir)
-        hit = done.filter(F.col("load_id") == load_id).select("version").collect()
-        if hit:
-            return int(hit[0]["version"])
-        version = done.count()
-    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if mode == "overwrite" or not exists:
-        overwrite_table(counted, name, path)
-    else:
-        counted.select(*spark.table(name).columns).write.insertInto(name)
-    rows = int(obs.get.get("rows", 0))
-    audit = spark.createDataFrame(
-        [(version, mode, rows, load_id)],
-        "version bigint, operation string, num_rows bigint, load_id string",
-    ).withColumn("load_time", F.current_timestamp())
-    audit.coalesce(1).write.mode("append").parquet(audit_dir)
+    done = _audit(spark, path)
+    known = done.where(F.col("load_id") == load_id).first()
+    version = known["version"] if known else done.count()
+    if not known:
+        counter = Observation(f"load_{uuid.uuid4().hex[:8]}")
+        folder = new_version_folder(path)
+        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        row = (version, mode, int(counter.get.get("rows", 0)), load_id, folder, datetime.now())
+        spark.createDataFrame([row], _AUDIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{path.rstrip('/')}/load_history")
+    _show_loads(spark, name, path)
     return version

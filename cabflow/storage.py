@@ -7,7 +7,6 @@ from durable files. A local session without that setting gets a fresh folder of
 
 from __future__ import annotations
 
-import re
 import tempfile
 import time
 import uuid
@@ -78,26 +77,12 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "modificationTime")
 
 
-def data_files(spark: SparkSession, folder: str, limit: int) -> list[str]:
-    """Paths of the ``limit`` oldest data files in ``folder``."""
-    oldest = landed_files(spark, folder).orderBy("modificationTime", "path").limit(limit)
-    return [r["path"] for r in oldest.collect()]
-
-
-_VERSION = re.compile(r"/v\d{15}-[0-9a-f]{8}$")
-
-
 def new_version_folder(path: str) -> str:
     """A new, unused folder under ``path`` for one version of a table or export; names sort
     by creation time."""
     return f"{path.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def version_base(location: str) -> str:
-    """The folder holding a table's versions, given the location of one version."""
-    return _VERSION.sub("", location.rstrip("/"))
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (and nothing else: callers
     pass only paths they created themselves)."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,26 +14,28 @@ from cabflow.storage import remove_own_folder
 from cabflow.streaming.ingest import await_done, file_stream, stream_session
 
 
-# Versions of a rewritten result table kept by a running query: the current one and the one
-# before, so a reader that resolved the table just before a rewrite can still finish.
-KEEP_VERSIONS = 2
+# Seconds for which a replaced version of a result table stays, so that a reader that started on
+# it can finish.
+KEEP_SECONDS = 3600
 
 
 def overwrite_each_batch(table: str, path: str):
     """A ``foreachBatch`` function replacing ``table`` with each batch's complete result.
 
     Rewriting the whole result is idempotent, so a batch replayed after a failure leaves the
-    same table. Each rewrite is a new version folder; the query removes the older versions it
-    wrote itself during this run, keeping ``KEEP_VERSIONS``.
+    same table. Each rewrite is a new version folder; the query removes versions that it wrote
+    itself during this run once they have been replaced for ``KEEP_SECONDS``.
     """
-    written: list[str] = []
+    replaced: list[tuple[float, str]] = []
+    current: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         overwrite_table(batch, table, path)
-        written.append(table_location(spark, table))
-        while len(written) > KEEP_VERSIONS:
-            remove_own_folder(spark, written.pop(0))
+        replaced.extend((time.monotonic(), old) for old in current)
+        current[:] = [table_location(spark, table)]
+        while replaced and replaced[0][0] < time.monotonic() - KEEP_SECONDS:
+            remove_own_folder(spark, replaced.pop(0)[1])
     return write
 
 
@@ -60,6 +64,8 @@ def vendor_counts_available_now(spark: SparkSession, source: str, table: str, pa
     query = start_complete(vendor_count_stream(stream_session(spark, state_partitions), source, fmt),
                            table, path, checkpoint, {"availableNow": True})
     await_done(query)
+    if not spark.catalog.tableExists(table):  # nothing has landed yet
+        return overwrite_table(spark.createDataFrame([], "VendorID int, total_trip_count bigint"), table, path)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

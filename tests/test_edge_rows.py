@@ -144,3 +144,14 @@ def test_parse_and_reformat_24_hour_clock(spark):
     df = spark.createDataFrame([("06/01/2019 13:05:00",), ("06/01/2019 00:01:02",), ("junk",)], "s string")
     out = [r[0] for r in df.select(timefuncs.reformat_timestamp("s", "MM/dd/yyyy HH:mm:ss")).collect()]
     assert out == ["2019-06-01 13:05:00", "2019-06-01 00:01:02", None]
+
+
+def test_times_are_parsed_without_the_session_zone(spark):
+    df = spark.createDataFrame([("2019-03-10 02:30:00",), ("2019-13-01 00:00:00",), (None,)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = [r[0] for r in df.select(timefuncs.reformat_timestamp("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out == ["2019-03-10 02:30:00", None, None]

@@ -46,14 +46,6 @@ def _analyzed(df) -> str:
     return out.getvalue().split("== Optimized Logical Plan ==")[0]
 
 
-def test_checked_broadcast_falls_back_for_large_lookups(spark):
-    joined_small = spark.range(5).join(joins.checked_broadcast(spark.range(10), 50), "id")
-    joined_big = spark.range(5).join(joins.checked_broadcast(spark.range(100), 50), "id")
-    assert "strategy=broadcast" in _analyzed(joined_small)
-    assert "strategy=broadcast" not in _analyzed(joined_big)
-    assert joined_big.count() == joined_small.count() == 5
-
-
 def test_create_table_as_and_literal_rows(spark, root):
     spark.createDataFrame([yellow_row(o) for _, o in case_rows()], YELLOW_SCHEMA) \
         .createOrReplaceTempView("edge_trips")

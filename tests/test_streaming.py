@@ -3,6 +3,8 @@ batch answer over everything that landed."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -221,3 +223,42 @@ def test_replayed_batch_writes_no_duplicates(spark, root, trips, sf_small):
     assert quality_flow.pipeline_events(spark, flow).count() == 2 * len(TRIP_RULES)
     assert quality_flow.silver_table(spark, flow).count() == \
         2 * quality_flow.apply_expectations(batch).count()
+
+
+def _land_csv(folder, name, value):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}.csv", "w") as file:
+        file.write(f"id,extra\n1,{value}\n")
+
+
+def test_value_that_does_not_fit_is_kept_or_stops_the_stream(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path)
+    for i in range(120):
+        _land_csv(landing, f"a{i:03d}", "0.5" if i == 110 else "1")
+
+    def run():
+        stream = ingest.stream_with_hints(spark, landing, "id INT", f"{root}/schema")
+        ingest.await_done(ingest.start_append(stream, "misfits", f"{root}/table", f"{root}/checkpoint"))
+
+    run()
+    assert sorted(r["extra"] for r in spark.table("misfits").collect()) == [0.5] + [1.0] * 119
+    _land_csv(landing, "b", "much")
+    with pytest.raises(Exception, match="(?i)malformed|failed|misfit"):
+        run()
+    assert spark.table("misfits").where("extra IS NULL").count() == 0
+
+
+def test_vendor_counts_before_anything_lands(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    counts = vendor_counts.vendor_counts_available_now(
+        spark, str(tmp_path / "landing"), "no_vendor_counts", str(tmp_path / "t"), str(tmp_path / "c"))
+    assert counts.count() == 0 and counts.columns == ["VendorID", "total_trip_count"]
+
+
+def test_second_run_into_a_table_of_a_database(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS landed LOCATION '{tmp_path}/db'")
+    for name in ("a", "b"):
+        _land_csv(str(tmp_path / "landing"), name, "x")
+        ingest.ingest_files(spark, str(tmp_path / "landing"), "landed.rows", str(tmp_path / "t"),
+                            str(tmp_path / "c"), StructType.fromDDL("id INT, extra STRING"), "csv")
+    assert spark.table("landed.rows").count() == 2
