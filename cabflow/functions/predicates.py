@@ -44,6 +44,19 @@ def valid_trip_year(feed: str | Feed = "yellow", year: int = 2019) -> Column:
             & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
 
 
+def broken_rules(feed: str | Feed = "yellow", year: int = 2019) -> Column:
+    """Names of the batch-ETL rules that a trip breaks, comma-joined in a fixed order; empty for a
+    trip that ``valid_trip_year`` keeps. A rule is broken unless it is true."""
+    f = _feed(feed)
+    rules = {
+        "pickup_time": F.col(f.pickup).isNotNull(), "drop_time": F.col(f.dropoff).isNotNull(),
+        "times_differ": F.col(f.pickup) != F.col(f.dropoff), "pickup_year": in_year(f.pickup, year),
+        **{c: F.col(c) > 0 for c in ("passenger_count", "trip_distance", "fare_amount", "total_amount")},
+        "pickup_location": F.col("PULocationID").isNotNull(), "drop_location": F.col("DOLocationID").isNotNull(),
+    }
+    return F.concat_ws(",", *[F.when(~F.coalesce(rule, F.lit(False)), name) for name, rule in rules.items()])
+
+
 def valid_trip_month(feed: str | Feed = "yellow", year: int = 2019, month: int = 6) -> Column:
     """Vendor-analysis cleaning: as the batch profile, but the pickup must fall in one month
     and location ids are not tested."""

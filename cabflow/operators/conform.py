@@ -27,8 +27,8 @@ _MEASURES = [
 ]
 
 
-def conform_trips(df: DataFrame, feed: str | Feed = "yellow") -> DataFrame:
-    """Keep the 17 shared trip columns under their conformed names.
+def conform_trips(df: DataFrame, feed: str | Feed = "yellow", *more: str) -> DataFrame:
+    """Keep the 17 shared trip columns under their conformed names, and the columns in ``more``.
 
     ``store_and_fwd_flag`` is dropped, and so are green's ``ehail_fee`` and ``trip_type``.
     Columns are bound by name, so the feeds' different column orders do not matter.
@@ -44,8 +44,8 @@ def conform_trips(df: DataFrame, feed: str | Feed = "yellow") -> DataFrame:
         F.col("PULocationID").alias(_CONFORMED_NAMES["PULocationID"]),
         F.col("DOLocationID").alias(_CONFORMED_NAMES["DOLocationID"]),
     ] + [F.col(m) for m in _MEASURES]
-    out = df.select(cols)
-    assert out.columns == CONFORMED_COLUMNS
+    out = df.select(*cols, *more)
+    assert out.columns == [*CONFORMED_COLUMNS, *more]
     return out
 
 

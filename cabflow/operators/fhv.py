@@ -95,3 +95,11 @@ def zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return aggregate_by_lookup(
         trips, [("PULocationID", zones, "LocationID", ["Borough", "Zone"])], ["Borough", "Zone"],
         {"trips": F.count(F.lit(1)), "shared_trips": F.count_if(F.col("SR_Flag") == 1)})
+
+
+def monthly_trips(trips: DataFrame) -> DataFrame:
+    """Trips and shared rides per normalised base, pickup year and month; null bases and null
+    pickup times form groups of their own."""
+    return trips.groupBy(normalise_base("dispatching_base_num").alias("base_num"),
+                         F.year("pickup_datetime").alias("TripYear"), F.month("pickup_datetime").alias("TripMonth")) \
+        .agg(F.count("*").alias("trips"), F.count_if(F.col("SR_Flag") == 1).alias("shared_trips"))

@@ -7,11 +7,11 @@ aggregate by the lookup id first and join the reduced rows (see ``aggregate_by_l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.predicates import light_trip, loaded_trip, midnight_trip
-from cabflow.functions.timefuncs import day_label, pickup_month, trip_seconds
+from cabflow.functions.timefuncs import day_label, in_year, pickup_month, trip_seconds
 from cabflow.operators.joins import aggregate_by_lookup
 
 # ---------------------------------------------------------------------------
@@ -203,3 +203,75 @@ def row_count(df: DataFrame, name: str = "count") -> DataFrame:
 def raw_vendor_trip_count(raw: DataFrame) -> DataFrame:
     """Trips per vendor over uncleaned rows; counts sum to the input's row count."""
     return raw.groupBy("VendorID").agg(F.count(F.lit(1)).alias("total_trip_count"))
+
+
+# ---------------------------------------------------------------------------
+# Planning reports: flows between zones, hourly demand, and the fleets' market shares.
+# ---------------------------------------------------------------------------
+
+def _middle(counts: str) -> Column:
+    """Exact median from an array of (value, trips) sorted by value."""
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x["n"])
+
+    def at(rank: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("v"))
+        return F.aggregate(counts, start, lambda s, x: F.struct(
+            (s["n"] + x["n"]).alias("n"),
+            F.when(s["v"].isNull() & (s["n"] + x["n"] > rank), x["v"]).otherwise(s["v"]).alias("v")),
+            lambda s: s["v"])
+
+    return (at(F.floor((total - 1) / 2)) + at(F.floor(total / 2))) / 2
+
+
+def _medians(trips: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    # Trips are first counted per distinct value, so a busy pair gathers its distinct values only.
+    counted = trips.groupBy(*keys, value.cast("double").alias("v")).agg(F.count("*").alias("n"))
+    return counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("v", "n"))).alias("c")) \
+        .select(*keys, _middle("c").alias(name))
+
+
+def zone_pair_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, passengers and exact medians of duration and charge for each pickup and drop-off
+    zone. Pairs with an unknown zone are left out."""
+    keys = ["PickupLocationId", "DropLocationId"]
+    known = trips.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+    sums = known.groupBy(*keys).agg(F.count("*").alias("trips"),
+                                    F.sum("PassengerCount").cast("bigint").alias("passengers"))
+    minutes = _medians(known, keys, trip_seconds("PickupTime", "DropTime") / 60, "median_minutes")
+    charges = _medians(known, keys, F.col("total_amount"), "median_charge")
+    pickup = zones.select(F.col("LocationID").alias(keys[0]), F.col("Zone").alias("PickupZone"))
+    drop = zones.select(F.col("LocationID").alias(keys[1]), F.col("Zone").alias("DropZone"))
+    return sums.join(minutes, keys).join(charges, keys).join(pickup, keys[0]).join(drop, keys[1]) \
+        .select(*keys, "PickupZone", "DropZone", "trips", "passengers", "median_minutes", "median_charge")
+
+
+def zone_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per zone and hour of every served date (a date with any trip), with the trips
+    picked up then and in the same hour a week earlier; null if that date wasn't served."""
+    counted = trips.groupBy(F.col("PickupLocationId").alias("LocationID"),
+                            F.date_trunc("hour", "PickupTime").cast("timestamp_ntz").alias("pickup_hour")) \
+        .agg(F.count("*").alias("n"))
+    dates = counted.select(F.to_date("pickup_hour").alias("date")).distinct()
+    # Every zone gets every hour: the report's size is zones times hours of service.
+    ids = F.array_sort(F.collect_set("LocationID"))
+    hours = dates.select("date", F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: (
+        F.col("date").cast("timestamp_ntz") + F.make_dt_interval(hours=h)))).alias("pickup_hour"))
+    grid = hours.withColumn("_all", F.lit(1)).join(zones.agg(ids.alias("ids")).withColumn("_all", F.lit(1)), "_all") \
+        .select("date", "pickup_hour", F.explode("ids").alias("LocationID"))
+    week = F.make_dt_interval(days=F.lit(7))
+    before = counted.select("LocationID", (F.col("pickup_hour") + week).alias("pickup_hour"), F.col("n").alias("b"))
+    served = dates.select(F.date_add("date", 7).alias("date"), F.lit(0).alias("served"))
+    keys = ["LocationID", "pickup_hour"]
+    return grid.join(counted, keys, "left").join(before, keys, "left").join(served, "date", "left").select(
+        *keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("trips"),
+        F.coalesce("b", "served").cast("bigint").alias("trips_week_before"))
+
+
+def fleet_daily_share(trips: DataFrame, for_hire: DataFrame, year: int = 2019) -> DataFrame:
+    """Each fleet's trips per pickup day and its share of all three fleets' trips that day."""
+    valid = (F.col("pickup_datetime") != F.col("dropoff_datetime")) & in_year("pickup_datetime", year)
+    fleets = trips.select(F.col("PickupTime").alias("at"), "taxiType").unionByName(
+        for_hire.where(valid).select(F.col("pickup_datetime").alias("at"), F.lit("ForHire").alias("taxiType")))
+    daily = fleets.groupBy(day_label("at").alias("pickup_date"), "taxiType").agg(F.count("*").alias("trips"))
+    day = F.sum("trips").over(Window.partitionBy("pickup_date"))
+    return daily.withColumn("share", F.col("trips") / day)

@@ -45,3 +45,8 @@ def fhv_trips_per_base(spark: SparkSession, folder: str) -> DataFrame:
 def fhv_zone_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """For-hire trips and shared rides per pickup borough and zone."""
     return fhv.zone_pickups(inputs.raw_fhv_trips(spark, folder), inputs.zones(spark, folder))
+
+
+def fhv_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire trips and shared rides per dispatching base and pickup month."""
+    return fhv.monthly_trips(inputs.raw_fhv_trips(spark, folder))

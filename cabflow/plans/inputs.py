@@ -40,6 +40,10 @@ def rates(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.rate_codes(spark, feeds.table_file(folder, "rate_codes"))
 
 
-def combined(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
-    """The combined cleaned trips of both fleets, computed from the raw feeds."""
+def combined(spark: SparkSession, folder: str, trips: DataFrame | None = None,
+             year: int = 2019) -> DataFrame:
+    """The combined cleaned trips of both fleets: ``trips``, such as a read of the stored combined
+    table, if given, else computed from the raw feeds."""
+    if trips is not None:
+        return trips
     return combined_from_raw(raw_yellow(spark, folder), raw_green(spark, folder), year)

@@ -288,3 +288,49 @@ UNION ALL SELECT 'yellow_clean', COUNT(*) FROM yellow_trips WHERE {_VALID_2019.f
 UNION ALL SELECT 'green_clean', COUNT(*) FROM green_trips WHERE {_VALID_2019.format(p='lpep')}
 UNION ALL SELECT 'combined', (SELECT COUNT(*) FROM yellow_trips WHERE {_VALID_2019.format(p='tpep')})
   + (SELECT COUNT(*) FROM green_trips WHERE {_VALID_2019.format(p='lpep')})"""
+
+ZONE_PAIR_TRIPS_SQL = _WITH_COMBINED + """
+SELECT PickupLocationId, DropLocationId, p.Zone AS PickupZone, d.Zone AS DropZone,
+    count(*) AS trips, CAST(sum(PassengerCount) AS BIGINT) AS passengers,
+    median(date_diff('second', PickupTime, DropTime) / 60.0::DOUBLE) AS median_minutes,
+    median(total_amount) AS median_charge
+FROM combined JOIN taxi_zones p ON PickupLocationId = p.LocationID
+JOIN taxi_zones d ON DropLocationId = d.LocationID GROUP BY ALL"""
+
+ZONE_HOURLY_DEMAND_SQL = _WITH_COMBINED + """,
+dates AS (SELECT DISTINCT PickupTime::DATE AS day FROM combined),
+counted AS (SELECT PickupLocationId AS id, date_trunc('hour', PickupTime) AS hour, count(*) AS n
+    FROM combined GROUP BY ALL)
+SELECT LocationID, day + to_hours(h) AS pickup_hour, coalesce(c.n, 0) AS trips,
+    CASE WHEN day - 7 IN (SELECT day FROM dates) THEN coalesce(b.n, 0) END AS trips_week_before
+FROM taxi_zones, dates, (SELECT unnest(range(24)) AS h)
+LEFT JOIN counted c ON c.id = LocationID AND c.hour = day + to_hours(h)
+LEFT JOIN counted b ON b.id = LocationID AND b.hour = day - 7 + to_hours(h)"""
+
+FLEET_DAILY_SHARE_SQL = _WITH_COMBINED + """,
+fleets AS (SELECT PickupTime AS moment, taxiType FROM combined UNION ALL
+    SELECT pickup_datetime, 'ForHire' FROM fhv_trips
+    WHERE pickup_datetime <> dropoff_datetime AND year(pickup_datetime) = 2019),
+daily AS (SELECT strftime(moment, '%Y-%m-%d') AS pickup_date, taxiType, count(*) AS trips FROM fleets GROUP BY ALL)
+SELECT *, trips / CAST(sum(trips) OVER (PARTITION BY pickup_date) AS DOUBLE) AS share FROM daily"""
+
+FHV_MONTHLY_TRIPS_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base_num, CAST(year(pickup_datetime) AS INTEGER) AS TripYear,
+    CAST(month(pickup_datetime) AS INTEGER) AS TripMonth, count(*) AS trips,
+    count(*) FILTER (WHERE SR_Flag = 1) AS shared_trips
+FROM fhv_trips GROUP BY 1, 2, 3"""
+
+_BROKEN = """concat_ws(',', CASE WHEN {p}_pickup_datetime IS NULL THEN 'pickup_time' END,
+    CASE WHEN {p}_dropoff_datetime IS NULL THEN 'drop_time' END,
+    CASE WHEN ({p}_pickup_datetime <> {p}_dropoff_datetime) IS NOT TRUE THEN 'times_differ' END,
+    CASE WHEN (year({p}_pickup_datetime) = 2019) IS NOT TRUE THEN 'pickup_year' END,
+    CASE WHEN (passenger_count > 0) IS NOT TRUE THEN 'passenger_count' END,
+    CASE WHEN (trip_distance > 0) IS NOT TRUE THEN 'trip_distance' END,
+    CASE WHEN (fare_amount > 0) IS NOT TRUE THEN 'fare_amount' END,
+    CASE WHEN (total_amount > 0) IS NOT TRUE THEN 'total_amount' END,
+    CASE WHEN PULocationID IS NULL THEN 'pickup_location' END,
+    CASE WHEN DOLocationID IS NULL THEN 'drop_location' END)"""
+
+REJECTED_TRIPS_SQL = " UNION ALL ".join(
+    f"SELECT {_CONFORMED}, '{fleet}' AS taxiType, {_BROKEN} AS broken_rules FROM {table} WHERE {_BROKEN} <> ''"
+    .format(p=p) for fleet, table, p in (("Yellow", "yellow_trips", "tpep"), ("Green", "green_trips", "lpep")))

@@ -1,5 +1,6 @@
 """Report jobs over the combined trips (fleet and dimension reports) and over June-valid
-yellow trips (vendor reports). Reports marked as saved replace a report table."""
+yellow trips (vendor reports). Reports marked as saved replace a report table. Reports over the
+combined trips take a stored combined table as ``trips`` and then don't read the raw feeds."""
 
 from __future__ import annotations
 
@@ -21,111 +22,128 @@ def _saved(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> D
     return overwrite_table(df, name, table_path(root, name))
 
 
+# Planning reports ----------------------------------------------------------------------
+
+def zone_pair_trips(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
+    """Trips, passengers, median minutes and median charge between each two zones."""
+    return reports.zone_pair_trips(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
+
+
+def zone_hourly_demand(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
+    """Pickups per zone and hour, quiet hours included, beside the same hour a week earlier."""
+    return reports.zone_hourly_demand(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
+
+
+def fleet_daily_share(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
+    """Daily trips of the yellow, green and for-hire fleets and their shares of the day."""
+    return reports.fleet_daily_share(inputs.combined(spark, folder, trips), inputs.raw_fhv_trips(spark, folder))
+
+
 # Fleet reports -------------------------------------------------------------------------
 
-def fleet_hours(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_hours(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Total trip hours per fleet."""
-    return reports.fleet_hours(inputs.combined(spark, folder))
+    return reports.fleet_hours(inputs.combined(spark, folder, trips))
 
 
-def fleet_monthly_hours(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_monthly_hours(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Total trip hours per fleet and pickup month."""
-    return reports.fleet_monthly_hours(inputs.combined(spark, folder))
+    return reports.fleet_monthly_hours(inputs.combined(spark, folder, trips))
 
 
-def fleet_monthly_passengers(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_monthly_passengers(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Total passengers per fleet and pickup month."""
-    return reports.fleet_monthly_passengers(inputs.combined(spark, folder))
+    return reports.fleet_monthly_passengers(inputs.combined(spark, folder, trips))
 
 
-def fleet_payments(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_payments(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Trips per fleet and payment code, unknown codes included."""
-    return reports.fleet_payments(inputs.combined(spark, folder))
+    return reports.fleet_payments(inputs.combined(spark, folder, trips))
 
 
-def light_trips(spark: SparkSession, folder: str) -> DataFrame:
+def light_trips(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Trips with at most two passengers per fleet."""
-    return reports.light_trips(inputs.combined(spark, folder))
+    return reports.light_trips(inputs.combined(spark, folder, trips))
 
 
-def light_trips_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def light_trips_monthly(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Light trips per fleet and pickup month, saved as a report table."""
-    return _saved(spark, reports.light_trips_monthly(inputs.combined(spark, folder)),
+    return _saved(spark, reports.light_trips_monthly(inputs.combined(spark, folder, trips)),
                   "light_trips_monthly", root)
 
 
-def loaded_trips(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_trips(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Trips with four or more passengers per fleet."""
-    return reports.loaded_trips(inputs.combined(spark, folder))
+    return reports.loaded_trips(inputs.combined(spark, folder, trips))
 
 
-def loaded_trips_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def loaded_trips_monthly(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Fully loaded trips per fleet and pickup month, saved as a report table."""
-    return _saved(spark, reports.loaded_trips_monthly(inputs.combined(spark, folder)),
+    return _saved(spark, reports.loaded_trips_monthly(inputs.combined(spark, folder, trips)),
                   "loaded_trips_monthly", root)
 
 
-def midnight_trips(spark: SparkSession, folder: str) -> DataFrame:
+def midnight_trips(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Trips picked up between midnight and 4 a.m. per fleet."""
-    return reports.midnight_trips(inputs.combined(spark, folder))
+    return reports.midnight_trips(inputs.combined(spark, folder, trips))
 
 
-def midnight_trips_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def midnight_trips_monthly(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Midnight trips per fleet and pickup month, saved as a report table."""
-    return _saved(spark, reports.midnight_trips_monthly(inputs.combined(spark, folder)),
+    return _saved(spark, reports.midnight_trips_monthly(inputs.combined(spark, folder, trips)),
                   "midnight_trips_monthly", root)
 
 
 # Dimension reports (saved) ---------------------------------------------------------------
 
-def zone_passengers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def zone_passengers(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Total passengers per pickup zone name; the flagship report."""
-    df = reports.zone_passengers(inputs.combined(spark, folder), inputs.zones(spark, folder))
+    df = reports.zone_passengers(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
     return _saved(spark, df, "zone_passengers", root)
 
 
-def zone_trip_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def zone_trip_counts(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Trips per pickup zone name, fleet, pickup month and vendor."""
-    df = reports.zone_trip_counts(inputs.combined(spark, folder), inputs.zones(spark, folder))
+    df = reports.zone_trip_counts(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
     return _saved(spark, df, "zone_trip_counts", root)
 
 
-def borough_hours(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def borough_hours(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Total trip hours per pickup borough, fleet, pickup month and vendor."""
-    df = reports.borough_hours(inputs.combined(spark, folder), inputs.zones(spark, folder))
+    df = reports.borough_hours(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
     return _saved(spark, df, "borough_hours", root)
 
 
-def service_zone_fares(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def service_zone_fares(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Total charged amount per pickup service zone, fleet and pickup month."""
-    df = reports.service_zone_fares(inputs.combined(spark, folder), inputs.zones(spark, folder))
+    df = reports.service_zone_fares(inputs.combined(spark, folder, trips), inputs.zones(spark, folder))
     return _saved(spark, df, "service_zone_fares", root)
 
 
-def payment_methods(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def payment_methods(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Trips per fleet, pickup month, vendor and payment method name."""
-    df = reports.payment_methods(inputs.combined(spark, folder), inputs.payments(spark, folder))
+    df = reports.payment_methods(inputs.combined(spark, folder, trips), inputs.payments(spark, folder))
     return _saved(spark, df, "payment_methods", root)
 
 
-def zone_payment_methods(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def zone_payment_methods(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Trips per pickup zone name, fleet, pickup month, vendor and payment method name."""
-    df = reports.zone_payment_methods(inputs.combined(spark, folder), inputs.zones(spark, folder),
+    df = reports.zone_payment_methods(inputs.combined(spark, folder, trips), inputs.zones(spark, folder),
                                       inputs.payments(spark, folder))
     return _saved(spark, df, "zone_payment_methods", root)
 
 
-def standard_rate_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def standard_rate_trips(spark: SparkSession, folder: str, root: str | None = None, trips: DataFrame | None = None) -> DataFrame:
     """Standard-rate trips per fleet."""
-    df = reports.standard_rate_trips(inputs.combined(spark, folder), inputs.rates(spark, folder))
+    df = reports.standard_rate_trips(inputs.combined(spark, folder, trips), inputs.rates(spark, folder))
     return _saved(spark, df, "standard_rate_trips", root)
 
 
-def trip_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def trip_rollup(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """The one-pass rollup of the combined trips that every saved report can be derived
     from: trips, passengers, seconds and charged total per (pickup zone id, payment code,
     rate code, fleet, month, vendor, passenger class, midnight flag)."""
-    return rollup.trip_rollup(inputs.combined(spark, folder))
+    return rollup.trip_rollup(inputs.combined(spark, folder, trips))
 
 
 def dropoff_zone_passengers(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cabflow.operators.fhv import flatten_fhv_bases
 from cabflow.operators.rollup import reports_from_rollup, trip_rollup
 from cabflow.operators.trips import clean_trips, combined_from_raw
+from cabflow.operators.trips import rejected_trips as rejected
 from cabflow.operators.views import permanent_view, strict_trips_sql
 from cabflow.plans import inputs
 from cabflow.schemas import CONFORMED_SCHEMA, GREEN, GREEN_SCHEMA, YELLOW, YELLOW_SCHEMA
 from cabflow.sources.feeds import table_file
-from cabflow.sources.tables import drop_table, overwrite_table
+from cabflow.sources.tables import drop_table, overwrite_table, register_table
 from cabflow.storage import run_folder, table_path
 
 
@@ -62,6 +63,16 @@ def combined_trip_table(spark: SparkSession, folder: str, root: str | None = Non
     return out
 
 
+def rejected_trips(spark: SparkSession, folder: str, root: str | None = None,
+                   name: str = "rejected_trips", year: int = 2019) -> DataFrame:
+    """Replace the quarantine table: every raw trip that the cleaning drops, with the rules it
+    breaks. With the combined trip table it accounts for every raw row once."""
+    root = _job_root(spark, "rejected_trips", root)
+    dropped = rejected(inputs.raw_yellow(spark, folder), YELLOW, year).unionByName(
+        rejected(inputs.raw_green(spark, folder), GREEN, year))
+    return overwrite_table(dropped, name, table_path(root, name))
+
+
 def taxi_zones_table(spark: SparkSession, folder: str, root: str | None = None,
                      name: str = "taxi_zones") -> DataFrame:
     """Load the zone lookup into a typed table; text is kept exactly."""

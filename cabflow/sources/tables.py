@@ -42,15 +42,15 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
 
     The rows are written to a new version folder under ``path``. If the table has the same
     columns already, it is then pointed at that folder in one catalog step, so a reader finds
-    the old rows or the new ones. A table whose columns changed is made anew and takes the
-    name; a reader between those two steps finds no table. Running the same write twice leaves
-    the same table, and ``df`` may read the table it replaces.
+    the old rows or the new ones. A table whose columns changed, or whose partitions the catalog
+    lists one by one, is made anew and takes the name; a reader between those two steps finds no
+    table. Running the same write twice leaves the same table, and ``df`` may read the table it
+    replaces.
     """
     spark = df.sparkSession
     location = new_version_folder(path)
-    if _same_layout(spark, name, df, partition_by or [], fmt):
-        writer = df.write.format(fmt).mode("errorifexists")
-        (writer.partitionBy(*partition_by) if partition_by else writer).save(location)
+    if not partition_by and _same_layout(spark, name, df, fmt):
+        df.write.format(fmt).save(location)
         spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {_sql_text(location)}")
         spark.catalog.refreshTable(name)
     else:
@@ -69,19 +69,13 @@ def _save_as(df: DataFrame, name: str, path: str, fmt: str = "parquet",
     (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
 
 
-def _same_layout(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str],
-                 fmt: str) -> bool:
-    """Whether ``name`` is an external table with the columns, partitioning and format that a
-    write of ``df`` gives."""
+def _same_layout(spark: SparkSession, name: str, df: DataFrame, fmt: str) -> bool:
+    """Whether ``name`` is an external, unpartitioned table of ``df``'s columns and this format."""
     if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
         return False
-    described = {r["col_name"]: r["data_type"] for r in
-                 spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").collect()}
-    order = [c for c in df.columns if c not in partition_by] + partition_by
-    types = dict(df.dtypes)
-    return (spark.table(name).dtypes == [(c, types[c]) for c in order]
-            and partition_columns(spark, name) == partition_by
-            and described.get("Provider", "").lower() == fmt)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").where("col_name = 'Provider'").first()
+    return (spark.table(name).dtypes == df.dtypes and not partition_columns(spark, name)
+            and described is not None and described["data_type"].lower() == fmt)
 
 
 def _unused(spark: SparkSession, path: str) -> str:

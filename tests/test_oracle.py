@@ -66,6 +66,11 @@ JOBS = {
     "pickup_time_labels": (raw_views.pickup_time_labels, sql.PICKUP_TIME_LABELS_SQL),
     "fhv_trips_per_base": (fhv_jobs.fhv_trips_per_base, sql.FHV_TRIPS_PER_BASE_SQL),
     "fhv_zone_pickups": (fhv_jobs.fhv_zone_pickups, sql.FHV_ZONE_PICKUPS_SQL),
+    "zone_pair_trips": (trip_reports.zone_pair_trips, sql.ZONE_PAIR_TRIPS_SQL),
+    "zone_hourly_demand": (trip_reports.zone_hourly_demand, sql.ZONE_HOURLY_DEMAND_SQL),
+    "fleet_daily_share": (trip_reports.fleet_daily_share, sql.FLEET_DAILY_SHARE_SQL),
+    "fhv_monthly_trips": (fhv_jobs.fhv_monthly_trips, sql.FHV_MONTHLY_TRIPS_SQL),
+    "rejected_trips": (trip_tables.rejected_trips, sql.REJECTED_TRIPS_SQL),
     "zone_values_table": (table_jobs.zone_values_table, sql.ZONE_VALUES_TABLE_SQL),
 }
 
