@@ -80,7 +80,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, trained = shared.value
-        encode = encoder(definition).encode
+        encode = encoder(definition, most_pieces=1_300_000).encode
         squeeze = zstandard.ZstdCompressor(level=_LEVEL, dict_data=_shared(trained)).compress
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_slices(batches):

@@ -23,7 +23,7 @@ _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space other than blank and line feed; texts holding any are encoded in one go.
 _OTHER_SPACE = ("\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
                 "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-#: Pieces remembered per worker process (about 150 MB at most), and the longest remembered.
+#: Pieces remembered per worker process (about 150 MB at most) and the longest remembered.
 _MOST_PIECES, _LONGEST_PIECE = 1_000_000, 40
 
 _ENCODERS: dict[tuple[int, int], "Encoder"] = {}
@@ -33,16 +33,16 @@ class _Known(dict):
     """Ids of pieces seen lately. When half of the room is used, what is known becomes the older
     half; pieces found there move back, and the rest is forgotten at the next turn."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int):
         super().__init__()
-        self._encode, self._older = encode, {}
+        self._encode, self._most, self._older = encode, most, {}
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece)
         if ids is None:
             ids = self._encode(piece)
         if len(piece) <= _LONGEST_PIECE:
-            if len(self) >= _MOST_PIECES // 2:
+            if len(self) >= self._most // 2:
                 self._older = dict(self)
                 self.clear()
             self[piece] = ids
@@ -64,7 +64,7 @@ class Encoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers. Strings that look like
     special tokens count as ordinary text."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_pieces: int = _MOST_PIECES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
@@ -72,7 +72,7 @@ class Encoder:
         self._strips = self._whole(" a") == self._whole("a")
         # A single word can skip the steps before the model where they only do the above.
         direct = all(self._word(w) == self._whole(w) for w in (" Word", "unßéen", "Ça", " ÿÀ"))
-        self._known = _Known(self._piece if direct else self._whole)
+        self._known = _Known(self._piece if direct else self._whole, most_pieces)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -95,12 +95,13 @@ class Encoder:
         return b"".join(map(self._known.__getitem__, _PIECES.findall(text)))
 
 
-def encoder(definition: str) -> Encoder:
-    """The worker process's encoder for a tokenizer definition (the JSON text of its file)."""
+def encoder(definition: str, most_pieces: int = _MOST_PIECES) -> Encoder:
+    """The worker process's encoder for a tokenizer definition (the JSON text of its file).
+    Remembering more pieces saves time and costs about 150 bytes each."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    key = (len(definition), zlib.crc32(definition.encode()))
+    key = (most_pieces, zlib.crc32(definition.encode()))
     if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(definition)
+        _ENCODERS[key] = Encoder(definition, most_pieces)
     return _ENCODERS[key]
 
 
