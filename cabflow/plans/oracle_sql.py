@@ -334,3 +334,9 @@ _BROKEN = """concat_ws(',', CASE WHEN {p}_pickup_datetime IS NULL THEN 'pickup_t
 REJECTED_TRIPS_SQL = " UNION ALL ".join(
     f"SELECT {_CONFORMED}, '{fleet}' AS taxiType, {_BROKEN} AS broken_rules FROM {table} WHERE {_BROKEN} <> ''"
     .format(p=p) for fleet, table, p in (("Yellow", "yellow_trips", "tpep"), ("Green", "green_trips", "lpep")))
+
+TRIP_MONTH_RELOAD_SQL = _WITH_COMBINED + f""",
+later AS (SELECT {_CONFORMED.format(p='tpep')}, 'Yellow' AS taxiType
+    FROM yellow_trips_wide WHERE {_VALID_2019.format(p='tpep')})
+SELECT * FROM combined WHERE taxiType = 'Green' OR month(PickupTime) NOT IN (SELECT month(PickupTime) FROM later)
+UNION ALL SELECT * FROM later"""

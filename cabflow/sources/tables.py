@@ -202,6 +202,26 @@ def partitioned_table(df: DataFrame, name: str, path: str, by: list[str],
     return spark.table(name).select(*lined.columns)
 
 
+def replace_partitions(df: DataFrame, name: str, path: str) -> None:
+    """Replace the partitions of table ``name`` in which ``df`` has rows; the others stay as they are.
+
+    The rows are written once, to a new version folder under ``path``. Then the catalog entry of
+    each such partition is pointed there, one after the other; earlier files stay. If that is cut
+    short, the same write again completes it. Partition values must be plain text, such as
+    ``2019-06``. One writer at a time.
+    """
+    spark = df.sparkSession
+    by, folder = partition_columns(spark, name), new_version_folder(path)
+    df.write.partitionBy(*by).parquet(folder)
+    for row in spark.read.schema(df.schema).parquet(folder).select(*by).distinct().collect():
+        part = ", ".join(f"`{c}` = {_sql_text(row[c])}" for c in by)
+        location = _sql_text("/".join([folder, *[f"{c}={row[c]}" for c in by]]))
+        table = f"ALTER TABLE {quoted_name(name)}"
+        spark.sql(f"{table} ADD IF NOT EXISTS PARTITION ({part}) LOCATION {location}")
+        spark.sql(f"{table} PARTITION ({part}) SET LOCATION {location}")
+    spark.catalog.refreshTable(name)
+
+
 def copy_table(spark: SparkSession, source: str, target: str, path: str) -> DataFrame:
     """Deep copy: an independent table with the source's rows and partitioning."""
     parts = partition_columns(spark, source)
