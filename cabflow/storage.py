@@ -67,14 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data files in a landing folder as a DataFrame of (path, modificationTime).
+    """The data files in a landing folder as a DataFrame of (path, modificationTime, file), where
+    ``file`` is the path as rows read from it name it in ``_metadata.file_path``.
 
     Listed by Spark's file index (in parallel for large folders), reading no file contents;
     bookkeeping files (names starting with ``_`` or ``.``) are skipped.
     """
     if not path_exists(spark, folder):
-        return spark.createDataFrame([], "path string, modificationTime timestamp")
-    return spark.read.format("binaryFile").load(folder).select("path", "modificationTime")
+        return spark.createDataFrame([], "path string, modificationTime timestamp, file string")
+    return spark.read.format("binaryFile").load(folder).select(
+        "path", "modificationTime", "_metadata.file_path").withColumnRenamed("file_path", "file")
 
 
 def new_version_folder(path: str) -> str:

@@ -98,6 +98,27 @@ def test_evolving_ingest_stops_on_a_renamed_column(spark, root, trips):
     assert spark.table(name).count() == trips.count()
 
 
+def test_wide_file_landing_after_the_check_keeps_its_new_column(spark, root, trips, monkeypatch):
+    landing, name = f"{root}/landing", "ingest_late_wide"
+    path, ck = table_path(root, name), checkpoint_path(root, name)
+    check = ingest.check_new_files
+
+    def check_then_land(*args):
+        found = check(*args)
+        _land(trips.limit(5).withColumn("airport_fee", F.lit(1.25)), landing)
+        return found
+
+    _land(trips, landing)
+    with monkeypatch.context() as late:
+        late.setattr(ingest, "check_new_files", check_then_land)
+        with pytest.raises(Exception, match="landed after"):
+            ingest.ingest_evolving(spark, landing, name, path, ck)
+    ingest.ingest_evolving(spark, landing, name, path, ck)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == trips.count() + 5
+    assert spark.table(name).filter("airport_fee = 1.25").count() == 5
+
+
 def test_evolving_ingest_from_csv_headers(spark, root, trips):
     landing, name = f"{root}/csv", "ingest_evolving_csv"
     path, ck = table_path(root, name), checkpoint_path(root, name)
