@@ -9,8 +9,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from cabflow.schemas import YELLOW_SCHEMA
 from cabflow.streaming.ingest import await_done, file_stream, start_append, stream_session
 
-_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def distinct_records(stream: DataFrame) -> DataFrame:
     """The first of all rows that are equal in every column. Null equals null and 0.0 equals
@@ -31,9 +29,7 @@ def ingest_distinct(spark: SparkSession, source: str, table: str, path: str, che
     RocksDB on the executors' disks, not in their memory, and saved with the checkpoint;
     ``state_partitions`` sets over how many partitions they spread (fixed at the first run).
     """
-    session = stream_session(spark, state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _DISK_STATE)
-    stream = distinct_records(file_stream(session, source, schema, fmt))
+    stream = distinct_records(file_stream(stream_session(spark, state_partitions), source, schema, fmt))
     await_done(start_append(stream, table, path, checkpoint))
     spark.catalog.refreshTable(table)
     return spark.table(table)
