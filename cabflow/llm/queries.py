@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (decontamination, line_dedup, packing, quality, simhash, token_store, toxicity,
+from cabflow.llm import (clustering, decontamination, line_dedup, packing, quality, simhash, token_store, toxicity,
                          url_filter)
 from cabflow.llm.tokens import tokenizer_definition
 from cabflow.storage import run_folder
@@ -86,3 +86,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                                      _tokenizer("byte_bpe_50k.json"), end_id=0)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(packing.stored(digests, "piece-digests"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable vector, out of eight, with distances and inertias."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
