@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (clustering, decontamination, line_dedup, packing, quality, simhash, token_store, toxicity,
-                         url_filter)
+from cabflow.llm import (clustering, decontamination, line_dedup, packing, personal_data, quality, simhash, token_store,
+                         toxicity, url_filter)
 from cabflow.llm.tokens import tokenizer_definition
 from cabflow.storage import run_folder
 
@@ -91,3 +91,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every usable vector, out of eight, with distances and inertias."""
     return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stand in every document: how many e-mail addresses, network addresses,
+    card and phone numbers the patterns find, a digest of these, and all spans with those that the
+    tagger adds, each as ``kind:start:end``."""
+    model = personal_data.train_tagger(personal_data.labelled_sentences(spark))
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"), model)
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    order = {kind: i for i, kind in enumerate((*personal_data.PATTERN_KINDS, "name"))}
+    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    ranked = F.array_sort(F.transform(F.concat("spans", "tagged"), lambda s: F.struct(
+        rank[s["kind"]].alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.PATTERN_KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed("spans"), 256).alias("base_sha256"),
+                        listed(ranked).alias("spans"))
