@@ -203,64 +203,74 @@ _WORD = re.compile(r"\S+")
 _MOST_WORDS = 300_000
 
 
-class Decoder:
-    """Tags the words of many texts at once. Words with the same features share their scores."""
+class _Numbers(dict):
+    """The number of every word's features, looked up for words met lately. Number 0 stands for the
+    place before or after a text; words with the same telling features share one."""
 
     def __init__(self, model: Tagger):
-        self.model = model
-        self._kinds: dict[tuple[str, ...], int] = {}
-        self._known: dict[str, int] = {}
-        self._scores: list[np.ndarray] = []
-        steps = model.steps
-        # How far a tag other than O can be behind O at a word and still win through its neighbours.
-        self._reach = np.array([(steps[:, y] - steps[:, 0]).max() + (steps[y] - steps[0]).max()
-                                for y in range(1, len(TAGS))])
-
-    def _number(self, word: str) -> int:
-        if len(self._known) >= _MOST_WORDS:
-            self._known.clear()
-        small = word.isalpha() and word.islower() and word not in self.model.cues
-        # Features that carry no weight don't tell words apart.
-        features = tuple(f for f in word_features("a" if small else word, self.model.cues) if f in self.model.columns)
-        number = self._kinds.setdefault(features, len(self._kinds))
-        if number == len(self._scores):
-            self._scores.append(self.model.scores(features))
-        self._known[word] = number
+        super().__init__()
+        self._model, self.features = model, {("nothing",): 0}
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _MOST_WORDS:
+            self.clear()
+        model = self._model
+        small = word.isalpha() and word.islower() and word not in model.cues
+        telling = tuple(f for f in word_features("a" if small else word, model.cues) if f in model.columns)
+        number = self[word] = self.features.setdefault(telling, len(self.features))
         return number
 
-    def scores(self, words: list[str]) -> np.ndarray:
-        """The score of every tag at each word of one text."""
-        numbers = np.array([self._number(w) if n is None else n for w, n in zip(words, map(self._known.get, words))])
-        table = np.array(self._scores)
-        total = table[:, 0][numbers]
-        for i, place in enumerate(_AROUND[1:], 1):
-            if place < 0:
-                total[-place:] += table[:, i][numbers[:place]]
-            else:
-                total[:-place] += table[:, i][numbers[place:]]
-        return total
 
-    def tags(self, texts: list[list[str]]) -> Iterator[tuple[int, int, str]]:
-        """``(text, word, tag)`` of each word tagged as part of something.
+class Decoder:
+    """Tags the words of many texts at once.
+
+    A word whose score for O leads by more than its neighbours' tags could make up for is O on the
+    best path, so the chain falls apart there and only the stretches in between are decoded.
+    """
 
-        A word whose score for O leads by more than neighbours could make up for is O on the best
-        path, so the chain falls apart there and only the stretches in between are decoded.
-        """
+    def __init__(self, model: Tagger):
+        self.model, self._numbers = model, _Numbers(model)
+        steps = model.steps
+        # How far each other tag may lag behind O at a word and still win through the steps.
+        self.reach = np.array([(steps[:, y] - steps[:, 0]).max() + (steps[y] - steps[0]).max()
+                               for y in range(1, len(TAGS))])
+        self._table = np.zeros((0, len(_AROUND), len(TAGS)))
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        numbers = np.zeros(len(words) + 3, np.int32)
+        numbers[2:-1] = np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
+        if len(self._table) < len(self._numbers.features):
+            self._table = np.array([self.model.scores(f) for f in self._numbers.features])
+            leads = (self._table[..., 1:] - self._table[..., :1])
+            leads[:, 0] += self.reach
+            self._most = leads.max(axis=2)
+        return numbers
+
+    def _stretches(self, words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        """Start and tag scores of each stretch of words that O doesn't win for sure."""
+        numbers = self._look_up(words)
+        # The sum of each place's most is a quick upper bound; what it leaves is scored in full.
+        most = sum(self._most[:, i][numbers[2 + place:2 + place + len(words)]] for i, place in enumerate(_AROUND))
+        left = np.flatnonzero(most >= 0)
+        scores = sum(self._table[:, i][numbers[left + 2 + place]] for i, place in enumerate(_AROUND))
+        unsure = (scores[:, 1:] - scores[:, :1] + self.reach >= 0).any(axis=1) if len(left) else []
+        left, scores = left[unsure], scores[unsure]
+        for part in np.split(np.arange(len(left)), np.flatnonzero(np.diff(left) > 1) + 1):
+            if len(part):
+                found = scores[part]
+                if left[part[0]]:
+                    found[0] += self.model.steps[0]
+                if left[part[-1]] < len(words) - 1:
+                    found[-1] += self.model.steps[:, 0]
+                yield int(left[part[0]]), found
+
+    def tags(self, texts: list[list[str]]) -> Iterator[tuple[int, int, str]]:
+        """``(text, word, tag)`` of each word tagged as part of something."""
         stretches, places = [], []
         for number, words in enumerate(texts):
-            if not words:
-                continue
-            scores = self.scores(words)
-            open_ = np.concatenate(([False], (scores[:, :1] - scores[:, 1:] <= self._reach).any(axis=1), [False]))
-            edges = np.flatnonzero(open_[1:] != open_[:-1])
-            for start, end in zip(edges[::2], edges[1::2]):
-                part = scores[start:end].copy()
-                if start:
-                    part[0] += self.model.steps[0]
-                if end < len(words):
-                    part[-1] += self.model.steps[:, 0]
-                stretches.append(part)
-                places.append((number, int(start)))
+            for start, scores in self._stretches(words) if words else ():
+                stretches.append(scores)
+                places.append((number, start))
         order = sorted(range(len(stretches)), key=lambda i: len(stretches[i]))
         for at in range(0, len(order), 4096):
             some = order[at:at + 4096]

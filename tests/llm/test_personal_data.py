@@ -88,7 +88,8 @@ def test_cutting_at_sure_words_changes_no_tag(model, documents):
     decoder = personal_data.Decoder(model)
     texts = [words for words, _ in examples(fillings=3, seed=5)] + [(r["text"] or "").split()[:400] for r in documents.limit(60).collect()]
     cut = sorted(decoder.tags(texts))
-    decoder._reach = np.full(len(personal_data.TAGS) - 1, np.inf)  # Decode everything whole.
+    decoder = personal_data.Decoder(model)
+    decoder.reach = np.full(len(personal_data.TAGS) - 1, 1e9)  # Decode everything whole.
     assert sorted(decoder.tags(texts)) == cut and cut
 
 
