@@ -2,8 +2,9 @@
 
 Words one edit apart are found through pivotal grams. Every word keeps a prefix of its rarest
 two-letter grams and, out of these, two that don't overlap: its pivots. One edit can spoil only one
-of them, and the other stands in the other word at nearly the same place. So an index of prefix
-grams, searched with pivots at the places and lengths that one edit allows, holds every pair.
+of them; the other stands in the other word too, and the edit lies on one side of it, so that the
+other side is the same in both. An index of prefix grams with what stands on either side, searched
+with pivots at the places and lengths that one edit allows, holds every pair.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from cabflow.llm.staging import stored
 _RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 _MOST_COUNTED = 200_000
 _BUCKETS = 1 << 16
-#: How length and place of a gram may differ in a word one edit away.
-_SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
 def word_counts(docs: DataFrame, text_column: str = "text", min_length: int = 5, min_count: int = 3) -> DataFrame:
@@ -52,30 +51,38 @@ def word_counts(docs: DataFrame, text_column: str = "text", min_length: int = 5,
         .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def _bucket(gram: str) -> int:
-    return zlib.crc32(gram.encode()) % _BUCKETS
+def gram_order(gram: str, frequency: np.ndarray) -> int:
+    """Sorts grams by frequency, equally frequent ones by checksum."""
+    checksum = zlib.crc32(gram.encode())
+    return int(frequency[checksum % _BUCKETS]) << 32 | checksum
 
 
-def pivotal_grams(word: str, frequency: np.ndarray) -> tuple[list[tuple], list[tuple]]:
-    """``(prefix, pivots)`` of a word of four letters or more, as lists of (order, place, gram).
+def pivotal_grams(word: str, frequency: np.ndarray) -> tuple[int, list[int], list[int]]:
+    """``(last, prefix, pivots)`` of a word of four letters or more, the latter two as places.
 
-    The order puts rare grams first. The prefix holds the first three, and any equal to the last of
-    them; the pivots are the two of them that don't overlap and are rarest together.
+    The prefix holds the three first grams in their order, and any equal to the last of them, whose
+    order is ``last``. The pivots are the two of the prefix that don't overlap and are rarest
+    together.
     """
-    grams = sorted(((int(frequency[_bucket(word[i:i + 2])]), word[i:i + 2]), i) for i in range(len(word) - 1))
-    last = grams[2][0]
-    prefix = [(order, place, order[1]) for order, place in grams if order <= last]
-    # Best choice of one gram, then of two, among those that end before the place reached.
-    by_place = sorted(prefix, key=lambda g: g[1])
-    one: list = [None] * (len(by_place) + 1)
-    two: list = [None] * (len(by_place) + 1)
-    for i, gram in enumerate(by_place):
-        cost = gram[0][0]
-        one[i + 1] = min((x for x in (one[i], (cost, [gram])) if x), key=lambda x: x[0])
-        free = max((j + 1 for j in range(i) if by_place[j][1] <= gram[1] - 2), default=0)
-        joined = (one[free][0] + cost, one[free][1] + [gram]) if free else None
-        two[i + 1] = min((x for x in (two[i], joined) if x), key=lambda x: x[0], default=None)
-    return prefix, two[-1][1]
+    order = [gram_order(word[i:i + 2], frequency) for i in range(len(word) - 1)]
+    last = sorted(order)[2]
+    prefix = [i for i, o in enumerate(order) if o <= last]
+    # Lowest cost of one gram, then of two, among the first few of the prefix.
+    one: list[tuple] = []
+    two: list[tuple] = []
+    for place in prefix:
+        cost = order[place] >> 32
+        before = [best for best, end in zip(one, prefix) if end <= place - 2]
+        if before:
+            two.append(min([(before[-1][0] + cost, [*before[-1][1], place]), *two[-1:]]))
+        one.append(min([(cost, [place]), *one[-1:]]))
+    return last, prefix, two[-1][1]
+
+
+def _sides(word: str, place: int, length: int) -> tuple[int, int]:
+    """Keys of a gram with all before it, and with all after it, in words of a given length."""
+    return tuple(zlib.crc32(part.encode()) << 16 | min(length, 0x7FFF) << 1 | side
+                 for side, part in enumerate((word[:place + 2], word[place:])))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             grams = Counter(word[i:i + 2] for word in batch[0].to_pylist() for i in range(len(word) - 1))
             for gram, n in grams.items():
-                counts[_bucket(gram)] += n
+                counts[zlib.crc32(gram.encode()) % _BUCKETS] += n
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": counts[used]})
 
@@ -105,23 +112,20 @@ def near_words(words: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 2000):
                 found = []
                 for word, n in zip(*(c.to_pylist() for c in batch.slice(at, 2000).columns)):
-                    prefix, pivots = pivotal_grams(word, shared.value)
-                    last = "{:015d}{}".format(*prefix[-1][0])
-                    found += [(word, n, last, False, gram, len(word), place) for _, place, gram in prefix]
-                    found += [(word, n, last, True, gram, len(word) + longer, place + later)
-                              for _, place, gram in pivots for longer, later in _SHIFTS]
-                names = ["word", "n", "last", "pivot", "gram", "length", "place"]
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*found)))), schema=pa.schema(
-                    [("word", pa.string()), ("n", pa.int64()), ("last", pa.string()), ("pivot", pa.bool_()),
-                     ("gram", pa.string()), ("length", pa.int32()), ("place", pa.int32())]))
+                    last, prefix, pivots = pivotal_grams(word, shared.value)
+                    found += [(word, n, last, False, key) for place in prefix for key in _sides(word, place, len(word))]
+                    found += [(word, n, last, True, key) for place in pivots for length in (-1, 0, 1)
+                              for key in _sides(word, place, len(word) + length)]
+                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*found)))))
 
+    names = ["word", "n", "last", "pivot", "key"]
     grams = stored(words.select("word", "n").mapInArrow(
-        keys, "word string, n long, last string, pivot boolean, gram string, length int, place int"), "word-grams")
+        keys, "word string, n long, last long, pivot boolean, key long"), "word-grams")
     pivots = grams.where("pivot").drop("pivot")
     index = grams.where("NOT pivot").select(F.col("word").alias("other"), F.col("n").alias("other_n"),
-                                            F.col("last").alias("other_last"), "gram", "length", "place")
+                                            F.col("last").alias("other_last"), "key")
     # The word whose prefix ends first in the order finds the other one.
-    pairs = pivots.join(index, ["gram", "length", "place"]) \
+    pairs = pivots.join(index, "key") \
         .where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1)) \
         .select("word", "n", "other", "other_n")
     turned = pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"),

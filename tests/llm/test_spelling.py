@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -69,8 +70,7 @@ def test_variants_of_the_documents(documents):
 def test_pivots_are_disjoint_and_rarest():
     frequency = np.zeros(1 << 16, np.int64)
     for gram, n in {"ab": 1, "bc": 2, "cd": 3, "de": 9}.items():
-        frequency[spelling._bucket(gram)] = n
-    prefix, pivots = spelling.pivotal_grams("abcde", frequency)
-    assert [g for _, _, g in prefix] == ["ab", "bc", "cd"] and [g for _, _, g in pivots] == ["ab", "cd"]
-    prefix, pivots = spelling.pivotal_grams("aaaaaa", frequency)
-    assert len(prefix) == 5 and pivots[1][1] - pivots[0][1] >= 2
+        frequency[zlib.crc32(gram.encode()) % len(frequency)] = n
+    assert spelling.pivotal_grams("abcde", frequency)[1:] == ([0, 1, 2], [0, 2])
+    last, prefix, pivots = spelling.pivotal_grams("aaaaaa", frequency)
+    assert len(prefix) == 5 and pivots[1] - pivots[0] >= 2
