@@ -116,11 +116,14 @@ def crowded_trip_count(raw: DataFrame, least: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("Number of Loaded Yellow Trips"))
 
 
-def vendor_fare_totals(raw: DataFrame) -> DataFrame:
-    """Per vendor, the total charged over trips with positive passengers, distance and total
-    and distinct times, rounded to cents."""
-    return raw.filter(positive_trip(0.0)).groupBy("VendorID").agg(
-        F.round(F.sum("total_amount"), 2).alias("Total Fare Amount Per Vendor"))
+def vendor_fare_totals(spark: SparkSession, raw_table: str, name: str) -> DataFrame:
+    """Store a view of the total charged per vendor over trips with positive passengers, distance
+    and total and distinct times, rounded to cents. It follows the raw table."""
+    return permanent_view(spark, name, f"""
+SELECT VendorID, round(sum(total_amount), 2) AS `Total Fare Amount Per Vendor` FROM {raw_table}
+WHERE passenger_count > 0 AND trip_distance > 0 AND total_amount > 0
+  AND tpep_pickup_datetime <> tpep_dropoff_datetime
+GROUP BY VendorID""")
 
 
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:

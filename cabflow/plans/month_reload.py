@@ -21,7 +21,7 @@ def _by_month(trips: DataFrame) -> DataFrame:
 
 def monthly_trip_table(trips: DataFrame, name: str, path: str) -> DataFrame:
     """Store combined trips partitioned by fleet and pickup month."""
-    return overwrite_table(_by_month(trips), name, path, partition_by=_PARTITIONS)
+    return overwrite_table(_by_month(trips), name, path, partition_by=_PARTITIONS, listed_partitions=True)
 
 
 def reload_months(trips: DataFrame, name: str, path: str) -> DataFrame:

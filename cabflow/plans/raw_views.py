@@ -45,8 +45,8 @@ def crowded_trip_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_fare_totals(spark: SparkSession, folder: str, name: str = "vendor_fare_totals") -> DataFrame:
-    """Rounded total charged per vendor over positive-measure raw yellow trips, as a view."""
-    return views.temp_view(views.vendor_fare_totals(inputs.raw_yellow(spark, folder)), name)
+    """Stored view of the rounded total charged per vendor over positive-measure raw yellow trips."""
+    return views.vendor_fare_totals(spark, raw_table(spark, folder, "yellow"), name)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

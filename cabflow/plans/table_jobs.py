@@ -9,7 +9,7 @@ from cabflow.operators.trips import clean_trips
 from cabflow.plans import inputs
 from cabflow.plans.trip_tables import yellow_trip_table
 from cabflow.schemas import GREEN, TAXI_ZONES_SCHEMA, YELLOW, YELLOW_SCHEMA
-from cabflow.sources import tables
+from cabflow.sources import loads, tables
 from cabflow.storage import new_version_folder, run_folder, table_path
 
 PARTITIONED_COMMENT = "Cleaned yellow trips partitioned by vendor, with load time and source file"
@@ -60,10 +60,10 @@ def load_history(spark: SparkSession, folder: str, root: str | None = None,
     path = table_path(root, name)
     yellow = clean_trips(inputs.raw_yellow(spark, folder), YELLOW)
     green = clean_trips(inputs.raw_green(spark, folder), GREEN)
-    tables.audited_write(yellow, name, path, "overwrite", load_id="yellow-initial")
-    tables.audited_write(green, name, path, "append", load_id="green-append")
-    tables.audited_write(green, name, path, "append", load_id="green-append")
-    return tables.load_history(spark, name)
+    loads.add_load(yellow, name, path, "overwrite", load_id="yellow-initial")
+    loads.add_load(green, name, path, "append", load_id="green-append")
+    loads.add_load(green, name, path, "append", load_id="green-append")
+    return loads.load_history(spark, name)
 
 
 def external_trip_table(spark: SparkSession, folder: str, root: str | None = None,

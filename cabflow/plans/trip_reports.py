@@ -14,7 +14,7 @@ from cabflow.schemas import YELLOW
 from cabflow.streaming import multihop
 from cabflow.sources.feeds import read_declared
 from cabflow.sources.tables import export_csv, overwrite_table
-from cabflow.storage import new_version_folder, run_folder, table_path
+from cabflow.storage import run_folder, table_path
 
 
 def _saved(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
@@ -192,8 +192,7 @@ VENDOR_DAILY_SCHEMA = "VendorID int, pickup_date string, total_passenger_count b
 
 def vendor_daily_passengers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Passengers per vendor and pickup day, exported as a headered CSV folder and read back
-    from it. Each export is a new folder under ``target``, which supersedes earlier ones."""
+    from it. The export replaces what ``target`` held before."""
     target = target if target is not None else run_folder(spark, "vendor_daily_passengers")
-    exported = export_csv(reports.vendor_daily_passengers(june_valid_yellow_trips(spark, folder)),
-                          new_version_folder(target))
+    exported = export_csv(reports.vendor_daily_passengers(june_valid_yellow_trips(spark, folder)), target)
     return read_declared(spark, exported, StructType.fromDDL(VENDOR_DAILY_SCHEMA), "csv")

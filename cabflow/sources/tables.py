@@ -1,5 +1,5 @@
 """Stored tables: overwrite, external, partitioned and guarded writes, copies, snapshots and
-the load audit.
+exports. Tables that grow by audited loads are in ``cabflow.sources.loads``.
 
 Tables are Parquet files at an explicit location registered in the session catalog, so a new
 session (or another cluster) can register them again from the same path. Replacing a table
@@ -11,16 +11,15 @@ that the caller wants to read directly go to that very path, which must not hold
 
 from __future__ import annotations
 
+import time
 import uuid
-from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.operators.cleaning import unpivot_counts
-from cabflow.storage import new_version_folder, path_exists
+from cabflow.storage import move_aside, new_version_folder, path_exists, remove_own_folder, run_folder
 
 
 def quoted_name(name: str) -> str:
@@ -28,7 +27,8 @@ def quoted_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _sql_text(text: str) -> str:
+def sql_text(text: str) -> str:
+    """A text literal for SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -36,46 +36,84 @@ def _staging_name(name: str) -> str:
     return f"{name}__staging_{uuid.uuid4().hex[:8]}"
 
 
-def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
-                    partition_by: list[str] | None = None, comment: str | None = None) -> DataFrame:
+def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                    comment: str | None = None, listed_partitions: bool = False,
+                    keep_seconds: float | None = None) -> DataFrame:
     """Replace table ``name`` with ``df``; return a read of the table.
 
-    The rows are written to a new version folder under ``path``. If the table has the same
-    columns already, it is then pointed at that folder in one catalog step, so a reader finds
-    the old rows or the new ones. A table whose columns changed, or whose partitions the catalog
-    lists one by one, is made anew and takes the name; a reader between those two steps finds no
-    table. Running the same write twice leaves the same table, and ``df`` may read the table it
-    replaces.
+    The rows are written to a new version folder under ``path``. If the table has the same columns
+    and partitioning already, it is then pointed at that folder in one catalog step, so a reader
+    finds the old rows or the new ones. Otherwise the table is made anew and takes the name; a
+    reader between those two steps finds no table. Running the same write twice leaves the same
+    table, and ``df`` may read the table it replaces.
+
+    Partitions are found in the folder, unless ``listed_partitions`` has the catalog keep a list of
+    them, as ``replace_partitions`` needs; such a table is always made anew. Earlier versions stay,
+    unless ``keep_seconds`` is given: then those that this process wrote, and replaced longer ago
+    than that, are removed. Readers need to be done with a version by then.
     """
     spark = df.sparkSession
     location = new_version_folder(path)
-    if not partition_by and _same_layout(spark, name, df, fmt):
-        df.write.format(fmt).save(location)
-        spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {_sql_text(location)}")
-        spark.catalog.refreshTable(name)
-    else:
+    by = partition_by or []
+    writer = df.write.format(fmt).mode("errorifexists")
+    if by and listed_partitions:
         staging = _staging_name(name)
-        _save_as(df, staging, location, fmt, partition_by)
-        drop_table(spark, name)
-        spark.sql(f"ALTER TABLE {quoted_name(staging)} RENAME TO {quoted_name(name)}")
+        writer.option("path", location).partitionBy(*by).saveAsTable(staging)
+        _take_name(spark, staging, name)
+    else:
+        writer.partitionBy(*by).save(location)
+        if _same_layout(spark, name, df, fmt, by):
+            spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {sql_text(location)}")
+            spark.catalog.refreshTable(name)
+        else:
+            staging = _staging_name(name)
+            _register_folder(df, staging, location, fmt, by)
+            _take_name(spark, staging, name)
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {_sql_text(comment)}")
+        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {sql_text(comment)}")
+    _retire_versions(spark, path, location, keep_seconds)
     return spark.table(name)
 
 
-def _save_as(df: DataFrame, name: str, path: str, fmt: str = "parquet",
-             partition_by: list[str] | None = None) -> None:
-    writer = df.write.format(fmt).mode("errorifexists").option("path", path)
-    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+def _take_name(spark: SparkSession, staging: str, name: str) -> None:
+    drop_table(spark, name)
+    spark.sql(f"ALTER TABLE {quoted_name(staging)} RENAME TO {quoted_name(name)}")
+
+
+def _register_folder(df: DataFrame, name: str, location: str, fmt: str, by: list[str]) -> None:
+    """A table over written files whose partitions are found by listing the folder."""
+    session = df.sparkSession.newSession()
+    session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    fields = sorted(df.schema.fields, key=lambda f: by.index(f.name) if f.name in by else -1)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+    database = df.sparkSession.catalog.currentDatabase()
+    session.catalog.setCurrentDatabase(database)
+    session.sql(f"CREATE TABLE {quoted_name(name)} ({columns}) USING {fmt} {parts} LOCATION {sql_text(location)}")
 
 
-def _same_layout(spark: SparkSession, name: str, df: DataFrame, fmt: str) -> bool:
-    """Whether ``name`` is an external, unpartitioned table of ``df``'s columns and this format."""
+def _same_layout(spark: SparkSession, name: str, df: DataFrame, fmt: str, by: list[str]) -> bool:
+    """Whether ``name`` is an external table of ``df``'s columns, this format and this partitioning,
+    with partitions that the catalog doesn't list one by one."""
     if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
         return False
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").where("col_name = 'Provider'").first()
-    return (spark.table(name).dtypes == df.dtypes and not partition_columns(spark, name)
-            and described is not None and described["data_type"].lower() == fmt)
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").collect()}
+    columns = sorted(df.dtypes, key=lambda c: by.index(c[0]) if c[0] in by else -1)
+    return (spark.table(name).dtypes == columns and partition_columns(spark, name) == by
+            and about.get("Provider", "").lower() == fmt and "Partition Provider" not in about)
+
+
+#: Versions written by this process, by the path of their table: when each was replaced, and where it lies.
+_OWN_VERSIONS: dict[str, list[tuple[float, str]]] = {}
+
+
+def _retire_versions(spark: SparkSession, path: str, current: str, keep_seconds: float | None) -> None:
+    now, own = time.monotonic(), _OWN_VERSIONS.setdefault(path, [])
+    if own:
+        own[-1] = (now, own[-1][1])
+    while keep_seconds is not None and own and own[0][0] < now - keep_seconds:
+        remove_own_folder(spark, own.pop(0)[1])
+    own.append((now, current))
 
 
 def _unused(spark: SparkSession, path: str) -> str:
@@ -158,10 +196,10 @@ def create_typed_table(spark: SparkSession, name: str, schema: StructType,
     own folder instead of the warehouse default.
     """
     if "." in name:
-        db_loc = f" LOCATION {_sql_text(database_location)}" if database_location else ""
+        db_loc = f" LOCATION {sql_text(database_location)}" if database_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`{db_loc}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    loc = f" LOCATION {_sql_text(location)}" if location else ""
+    loc = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted_name(name)} ({cols}) USING parquet{loc}")
     return spark.table(name)
 
@@ -195,10 +233,12 @@ def partitioned_table(df: DataFrame, name: str, path: str, by: list[str],
                       F.current_timestamp().alias(time_col),
                       F.col("_metadata.file_path").alias(file_col))
     spark = df.sparkSession
-    drop_table(spark, name)
-    _save_as(lined, name, _unused(spark, path), partition_by=by)
+    _unused(spark, path)
+    staging = _staging_name(name)
+    lined.write.option("path", path).partitionBy(*by).saveAsTable(staging)
+    _take_name(spark, staging, name)
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {_sql_text(comment)}")
+        spark.sql(f"COMMENT ON TABLE {quoted_name(name)} IS {sql_text(comment)}")
     return spark.table(name).select(*lined.columns)
 
 
@@ -214,8 +254,8 @@ def replace_partitions(df: DataFrame, name: str, path: str) -> None:
     by, folder = partition_columns(spark, name), new_version_folder(path)
     df.write.partitionBy(*by).parquet(folder)
     for row in spark.read.schema(df.schema).parquet(folder).select(*by).distinct().collect():
-        part = ", ".join(f"`{c}` = {_sql_text(row[c])}" for c in by)
-        location = _sql_text("/".join([folder, *[f"{c}={row[c]}" for c in by]]))
+        part = ", ".join(f"`{c}` = {sql_text(row[c])}" for c in by)
+        location = sql_text("/".join([folder, *[f"{c}={row[c]}" for c in by]]))
         table = f"ALTER TABLE {quoted_name(name)}"
         spark.sql(f"{table} ADD IF NOT EXISTS PARTITION ({part}) LOCATION {location}")
         spark.sql(f"{table} PARTITION ({part}) SET LOCATION {location}")
@@ -231,18 +271,18 @@ def copy_table(spark: SparkSession, source: str, target: str, path: str) -> Data
 
 
 def snapshot_view(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Zero-copy, read-only snapshot of a table's current files as a temporary view.
+    """Zero-copy, read-only snapshot of a table's current rows as a temporary view.
 
-    Later appends to the source are not visible. Overwriting the source removes the files the
-    snapshot reads, so take a copy instead when the source will be replaced.
+    The snapshot stays on the version folder that the table has now, and leaves out files written
+    later than the newest of now, so appends and overwrites don't show. It lasts as long as that
+    version's files do; take a copy for longer.
     """
-    src = spark.table(source)
-    files = [unquote(f) for f in src.inputFiles()]
-    location = table_location(spark, source)
-    reader = spark.read.schema(src.schema).option("basePath", location)
-    snap = reader.parquet(*files) if files else spark.createDataFrame([], src.schema)
-    snap = snap.select(*src.columns)
-    snap.createOrReplaceTempView(name)
+    current = spark.table(source)
+    written = F.col("_metadata.file_modification_time")
+    newest = current.agg(F.max(written)).first()[0]
+    # An empty table has no newest file: nothing that comes later belongs to the snapshot.
+    part = F.lit(False) if newest is None else written <= F.lit(newest)
+    current.where(part).select(*current.columns).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -251,9 +291,15 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Export ``df`` as headered CSV files in the new folder ``path``; return that folder."""
-    (df.write.option("header", "true").option("timestampNTZFormat", CSV_TIME_FORMAT)
-     .csv(_unused(df.sparkSession, path)))
+    """Export ``df`` as headered CSV files in folder ``path``, in place of what it held before;
+    return that folder.
+
+    The export is written in full first. Then earlier contents move to a hidden folder inside
+    ``path``, where readers don't look, and the new files take their place. Nothing is deleted.
+    """
+    draft = f"{path.rstrip('/')}/_export-{uuid.uuid4().hex[:12]}"
+    df.write.option("header", "true").option("timestampNTZFormat", CSV_TIME_FORMAT).csv(draft)
+    move_aside(df.sparkSession, path, draft)
     return path
 
 
@@ -287,7 +333,7 @@ def add_checks(spark: SparkSession, name: str, checks: dict[str, str]) -> dict[s
     bad = [r for r in violation_counts(spark.table(name), checks).collect() if r["violations"]]
     if bad:
         raise ValueError(f"existing rows of {name} violate {[r['check'] for r in bad]}")
-    props = ", ".join(f"{_sql_text(_CHECK_PREFIX + k)} = {_sql_text(v)}" for k, v in checks.items())
+    props = ", ".join(f"{sql_text(_CHECK_PREFIX + k)} = {sql_text(v)}" for k, v in checks.items())
     spark.sql(f"ALTER TABLE {quoted_name(name)} SET TBLPROPERTIES ({props})")
     return table_checks(spark, name)
 
@@ -310,74 +356,25 @@ class CheckViolation(ValueError):
 def guarded_append(df: DataFrame, name: str) -> dict[str, int]:
     """Append ``df`` to table ``name`` only if no row violates the table's checks.
 
-    Returns the per-check violation counts. On any violation nothing is written and
-    ``CheckViolation`` is raised, leaving the table exactly as it was.
+    Returns the per-check violation counts. On any violation ``CheckViolation`` is raised, leaving
+    the table exactly as it was. ``df`` is computed once: its rows go to a folder of their own while
+    the violations are counted, and on to the table only if there are none.
     """
     spark = df.sparkSession
     checks = table_checks(spark, name)
-    counts = {r["check"]: r["violations"] for r in violation_counts(df, checks).collect()} \
-        if checks else {}
-    if any(counts.values()):
-        raise CheckViolation(name, counts)
-    insert_from(df, name)
+    if not checks:
+        insert_from(df, name)
+        return {}
+    counter, folder = Observation(f"checks_{uuid.uuid4().hex[:8]}"), run_folder(spark, "guarded-append")
+    failed = [F.count_if(~F.coalesce(F.expr(check), F.lit(False))).alias(f"c{i}")
+              for i, check in enumerate(checks.values())]
+    try:
+        df.observe(counter, *failed).write.parquet(folder)
+        found = counter.get
+        counts = {check: int(found.get(f"c{i}", 0)) for i, check in enumerate(checks)}
+        if any(counts.values()):
+            raise CheckViolation(name, counts)
+        insert_from(spark.read.schema(df.schema).parquet(folder), name)
+    finally:
+        remove_own_folder(spark, folder)
     return counts
-
-
-# ---------------------------------------------------------------------------
-# Audited tables: each load has a folder of its own and counts from the moment its audit row is
-# written. The table is a view over the folders that count.
-# ---------------------------------------------------------------------------
-
-_AUDIT_SCHEMA = ("version bigint, operation string, num_rows bigint, load_id string, folder string, "
-                 "load_time timestamp")
-_AUDIT_PROPERTY = "audit.path"
-
-
-def _audit(spark: SparkSession, path: str) -> DataFrame:
-    folder = f"{path.rstrip('/')}/load_history"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], _AUDIT_SCHEMA)
-    return spark.read.schema(_AUDIT_SCHEMA).parquet(folder)
-
-
-def load_history(spark: SparkSession, name: str) -> DataFrame:
-    """Audit rows of a table's loads: version, operation, num_rows, load_time."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").where(F.col("key") == _AUDIT_PROPERTY)
-    return _audit(spark, rows.first()["value"]).select("version", "operation", "num_rows", "load_time")
-
-
-def _show_loads(spark: SparkSession, name: str, path: str) -> None:
-    """Point ``name`` at the loads since the last overwrite."""
-    loads = _audit(spark, path).orderBy("version").collect()
-    first = max(i for i, r in enumerate(loads) if r["operation"] == "overwrite" or i == 0)
-    columns = ", ".join(f"`{c}`" for c in spark.read.parquet(loads[first]["folder"]).columns)
-    parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{r['folder']}`" for r in loads[first:])
-    drop_table(spark, name)
-    spark.sql(f"CREATE VIEW {quoted_name(name)} TBLPROPERTIES ({_sql_text(_AUDIT_PROPERTY)} = "
-              f"{_sql_text(path)}) AS {parts}")
-
-
-def audited_write(df: DataFrame, name: str, path: str, mode: str = "append",
-                  load_id: str | None = None) -> int:
-    """Write ``df`` to table ``name`` (``overwrite`` or ``append``) and record an audit row.
-
-    The rows are counted while writing. Writing the audit row is what commits a load: after a
-    crash before it, the load's files are never read, and repeating the load writes it once. A
-    load whose ``load_id`` is recorded under ``path`` is a replay, also in a session that doesn't
-    know the table yet: nothing is written again. Returns the load's version number. One writer
-    at a time.
-    """
-    spark = df.sparkSession
-    load_id = load_id or uuid.uuid4().hex
-    done = _audit(spark, path)
-    known = done.where(F.col("load_id") == load_id).first()
-    version = known["version"] if known else done.count()
-    if not known:
-        counter = Observation(f"load_{uuid.uuid4().hex[:8]}")
-        folder = new_version_folder(path)
-        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        row = (version, mode, int(counter.get.get("rows", 0)), load_id, folder, datetime.now())
-        spark.createDataFrame([row], _AUDIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{path.rstrip('/')}/load_history")
-    _show_loads(spark, name, path)
-    return version

@@ -100,3 +100,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(hadoop_path).toString().rstrip("/")
+
+
+def move_aside(spark: SparkSession, folder: str, replacement: str) -> None:
+    """Let the contents of ``replacement``, a hidden folder inside ``folder``, take the place of
+    everything else that readers see in it. What was there moves to another hidden folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside = path(f"{folder.rstrip('/')}/_replaced-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    for source, target in ((path(folder), aside), (path(replacement), path(folder))):
+        files.mkdirs(target)
+        for status in files.listStatus(source):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")) and not files.rename(status.getPath(), path(target, name)):
+                raise OSError(f"could not move {status.getPath()} to {target}")

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.operators.reports import raw_vendor_trip_count
 from cabflow.schemas import YELLOW_SCHEMA
-from cabflow.sources.tables import overwrite_table, table_location
-from cabflow.storage import remove_own_folder
+from cabflow.sources.tables import overwrite_table
 from cabflow.streaming.ingest import await_done, file_stream, stream_session
 
 
@@ -23,19 +20,11 @@ def overwrite_each_batch(table: str, path: str):
     """A ``foreachBatch`` function replacing ``table`` with each batch's complete result.
 
     Rewriting the whole result is idempotent, so a batch replayed after a failure leaves the
-    same table. Each rewrite is a new version folder; the query removes versions that it wrote
-    itself during this run once they have been replaced for ``KEEP_SECONDS``.
+    same table. Versions that this process wrote itself are removed once they have been replaced
+    for ``KEEP_SECONDS``.
     """
-    replaced: list[tuple[float, str]] = []
-    current: list[str] = []
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        overwrite_table(batch, table, path)
-        replaced.extend((time.monotonic(), old) for old in current)
-        current[:] = [table_location(spark, table)]
-        while replaced and replaced[0][0] < time.monotonic() - KEEP_SECONDS:
-            remove_own_folder(spark, replaced.pop(0)[1])
+        overwrite_table(batch, table, path, keep_seconds=KEEP_SECONDS)
     return write
 
 

@@ -229,21 +229,33 @@ def test_quality_flow_late_zone_and_idle_update(spark, root, trips, sf_small):
     assert quality_flow.silver_table(spark, flow).count() == silver.count()
 
 
-def test_replayed_batch_writes_no_duplicates(spark, root, trips, sf_small):
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_update_cut_short_is_done_again_once(spark, root, trips, sf_small, monkeypatch, commit):
     from cabflow.plans import inputs
-    zones = inputs.zones(spark, sf_small)
-    flow = quality_flow.FlowTables(root)
-    write = quality_flow.checked_batch_writer(flow.path(flow.silver), flow.events, TRIP_RULES,
-                                              flow.commits)
-    batch = quality_flow.joined_trips(trips, zones)
-    # An attempt that wrote its rows but failed before committing is never read.
-    batch.write.parquet(f"{flow.path(flow.silver)}/batch_id=0/attempt=aunfinished")
-    write(batch, 0)
-    write(batch, 0)
-    write(batch, 1)
-    assert quality_flow.pipeline_events(spark, flow).count() == 2 * len(TRIP_RULES)
-    assert quality_flow.silver_table(spark, flow).count() == \
-        2 * quality_flow.apply_expectations(batch).count()
+    from cabflow.sources import loads
+    zones, flow = inputs.zones(spark, sf_small), quality_flow.FlowTables(root)
+    _land(trips, f"{root}/trips")
+    _land(zones, f"{root}/zones")
+    real, numbers = loads.CommitLog.commit, []
+
+    def stop(log, number, content):  # The rows are written, but their load isn't committed.
+        numbers.append(number)
+        if len(numbers) == commit:
+            raise OSError("stopped")
+        real(log, number, content)
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(loads.CommitLog, "commit", stop)
+        with pytest.raises(Exception, match="stopped"):
+            quality_flow.run_quality_flow(spark, f"{root}/trips", f"{root}/zones", root)
+    done = [loads.last_load(spark, flow.path(t)) is not None for t in (flow.trips_bronze, flow.zones_bronze, flow.silver)]
+    assert done == [commit > 1, commit > 2, False]
+    for _ in range(2):
+        quality_flow.run_quality_flow(spark, f"{root}/trips", f"{root}/zones", root)
+    joined = quality_flow.joined_trips(trips, zones)
+    assert _bag_equal(spark.table(flow.silver), quality_flow.apply_expectations(joined))
+    assert quality_flow.pipeline_events(spark, flow).count() == len(TRIP_RULES)
+    assert _bag_equal(spark.table(flow.trips_bronze).drop("receipt_time", "source_file"), trips)
 
 
 def _land_csv(folder, name, value):

@@ -4,6 +4,8 @@ base-registry merge, and lookup files with odd encodings."""
 from __future__ import annotations
 
 import json
+import os
+import threading
 import uuid
 
 import pytest
@@ -233,29 +235,77 @@ def test_jobs_give_the_same_rows_when_run_again(spark, sf_small, root, job):
     assert rows(getattr(table_jobs, job)(spark, sf_small, root)) == first
 
 
-def test_a_load_without_its_audit_row_does_not_count(spark, root, monkeypatch):
-    name, path = _name("audited"), f"{root}/audited"
-    tables.audited_write(spark.range(3), name, path, "overwrite", "one")
-    with monkeypatch.context() as broken:
-        broken.setattr(tables, "datetime", None)  # the load's files are written, its audit row isn't
-        with pytest.raises(AttributeError):
-            tables.audited_write(spark.range(3, 5), name, path, "append", "two")
-    assert spark.table(name).count() == 3
-    for _ in range(2):
-        assert tables.audited_write(spark.range(3, 5), name, path, "append", "two") == 1
-    assert sorted(r[0] for r in spark.table(name).collect()) == [0, 1, 2, 3, 4]
-    assert [r["num_rows"] for r in tables.load_history(spark, name).orderBy("version").collect()] == [3, 2]
-
-
 def test_files_lie_at_the_path_the_caller_names(spark, root):
     df = spark.range(4).withColumn("part", F.col("id") % 2)
     tables.external_table(df, _name("ext"), f"{root}/a b")
     assert spark.read.parquet(f"{root}/a b").count() == 4
     tables.export_csv(df, f"{root}/csv")
     assert spark.read.csv(f"{root}/csv", header=True).count() == 4
-    for write in (lambda: tables.external_table(df, _name("ext"), f"{root}/a b"), lambda: tables.export_csv(df, f"{root}/csv")):
-        with pytest.raises(FileExistsError):
-            write()
+    with pytest.raises(FileExistsError):
+        tables.external_table(df, _name("ext"), f"{root}/a b")
+
+
+def test_an_export_replaces_the_earlier_one(spark, root):
+    for rows in (5, 2):
+        tables.export_csv(spark.range(rows), f"{root}/csv")
+        assert spark.read.csv(f"{root}/csv", header=True).count() == rows
+    hidden = [f for f in os.listdir(f"{root}/csv") if f.startswith("_replaced")]
+    kept = [f"{root}/csv/{f}" for f in hidden if any(x.endswith(".csv") for x in os.listdir(f"{root}/csv/{f}"))]
+    assert spark.read.csv(kept, header=True).count() == 5  # Out of sight, not deleted.
+
+
+def test_a_refused_partitioned_write_leaves_the_table(spark, sf_small, root):
+    source = spark.read.parquet(f"{sf_small}/taxi_zones.parquet")
+    name, path = _name("parted"), f"{root}/parted"
+    kept = tables.partitioned_table(source, name, path, ["Borough"]).count()
+    with pytest.raises(FileExistsError):
+        tables.partitioned_table(source, name, path, ["Borough"])
+    assert spark.table(name).count() == kept
+
+
+def test_readers_always_find_a_partitioned_table_and_old_versions_go(spark, root):
+    name, path = _name("polled"), f"{root}/polled"
+    rows = spark.range(20).withColumn("part", F.col("id") % 3)
+    tables.overwrite_table(rows, name, path, partition_by=["part"])
+    done, found = threading.Event(), []
+
+    def poll():
+        reader = spark.newSession()
+        while not done.is_set():
+            try:
+                found.append(reader.table(name).where("part = 1").count())
+            except Exception as error:  # Looked at below, in the main thread.
+                found.append(error)
+
+    reading = threading.Thread(target=poll)
+    reading.start()
+    for _ in range(6):
+        tables.overwrite_table(rows, name, path, partition_by=["part"], keep_seconds=60)
+    done.set()
+    reading.join()
+    assert len(found) > 3 and set(found) == {7}
+    for _ in range(4):
+        tables.overwrite_table(rows, name, path, partition_by=["part"], keep_seconds=0)
+    assert len(os.listdir(path)) <= 2 and spark.table(name).count() == 20
+    assert tables.partition_columns(spark, name) == ["part"]
+
+
+def test_a_guarded_write_computes_its_rows_once(spark, root):
+    name, computed = _name("guarded"), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    tables.create_typed_table(spark, name, spark.range(1).schema, f"{root}/guarded")
+    tables.add_checks(spark, name, {"small": "id < 100"})
+    rows = spark.range(10).select(counted.asNondeterministic()("id").alias("id"))
+    assert tables.guarded_append(rows, name) == {"small": 0}
+    assert computed.value == 10 and spark.table(name).count() == 10
+    with pytest.raises(tables.CheckViolation):
+        tables.guarded_append(spark.range(95, 105), name)
+    assert spark.table(name).count() == 10
 
 
 def test_replacing_a_table_keeps_its_name_taken(spark, root):
