@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cabflow.operators import reports
 from cabflow.operators.quality import TRIP_RULES
 from cabflow.schemas import YELLOW_SCHEMA, YELLOW_WIDE_SCHEMA
-from cabflow.sources.tables import table_location
+from cabflow.sources.tables import drop_table, table_location
 from cabflow.storage import checkpoint_path, run_folder, table_path
 from cabflow.streaming import ingest, multihop, quality_flow, vendor_counts
 from tests.rows import case_rows, yellow_row
@@ -119,6 +119,34 @@ def test_wide_file_landing_after_the_check_keeps_its_new_column(spark, root, tri
     assert spark.table(name).filter("airport_fee = 1.25").count() == 5
 
 
+@pytest.mark.parametrize("step", ["_store_schema", "_fit_table", "_mark_checked", "file_stream", None])
+def test_no_stop_or_empty_catalog_loses_a_new_column(spark, root, trips, monkeypatch, step):
+    landing, name = f"{root}/landing", f"evolving_stopped_{step or 'never'}"
+    path, ck = table_path(root, name), checkpoint_path(root, name)
+    _land(trips, landing)
+    ingest.ingest_evolving(spark, landing, name, path, ck)
+    _land(trips.limit(5).withColumn("airport_fee", F.lit(1.25)), landing)
+    if step:
+        for after in (False, True):  # Stopped right before this step, then right after it.
+            def stopped(*args, real=getattr(ingest, step), after=after, **kwargs):
+                if after:
+                    real(*args, **kwargs)
+                raise OSError("stopped")
+            with monkeypatch.context() as stopping:
+                stopping.setattr(ingest, step, stopped)
+                with pytest.raises(OSError, match="stopped"):
+                    ingest.ingest_evolving(spark, landing, name, path, ck)
+    else:
+        ingest.ingest_evolving(spark, landing, name, path, ck)
+    drop_table(spark, name)  # As in a session whose catalog doesn't know the table.
+    _land(trips.limit(2), landing)
+    ingest.ingest_evolving(spark, landing, name, path, ck)
+    spark.catalog.refreshTable(name)
+    out = spark.table(name)
+    assert out.schema == YELLOW_WIDE_SCHEMA and out.count() == trips.count() + 7
+    assert out.filter("airport_fee = 1.25").count() == 5
+
+
 def test_evolving_ingest_from_csv_headers(spark, root, trips):
     landing, name = f"{root}/csv", "ingest_evolving_csv"
     path, ck = table_path(root, name), checkpoint_path(root, name)
@@ -281,6 +309,23 @@ def test_value_that_does_not_fit_is_kept_or_stops_the_stream(spark, tmp_path):
     assert spark.table("misfits").where("extra IS NULL").count() == 0
 
 
+def test_types_widen_when_later_files_need_it(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path)
+
+    def run(value, name):
+        _land_csv(landing, name, value)
+        stream = ingest.stream_with_hints(spark, landing, "id INT", f"{root}/schema")
+        ingest.await_done(ingest.start_append(stream, "widening", f"{root}/table", f"{root}/checkpoint"))
+        spark.catalog.refreshTable("widening")
+        return dict(spark.table("widening").dtypes), sorted(r["extra"] for r in spark.table("widening").collect())
+
+    assert run("7", "a") == ({"id": "int", "extra": "int"}, [7])
+    assert run("0.5", "b") == ({"id": "int", "extra": "double"}, [0.5, 7.0])
+    assert run("8", "c") == ({"id": "int", "extra": "double"}, [0.5, 7.0, 8.0])
+    with pytest.raises(Exception, match="(?i)malformed|failed|misfit"):
+        run("much", "d")
+
+
 def test_vendor_counts_before_anything_lands(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     counts = vendor_counts.vendor_counts_available_now(
