@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.staging import stored
+from cabflow.llm.staging import stored, unused_name
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before lower-casing, and what stands between them.
@@ -89,6 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                          F.collect_set("size").alias("sizes")).first()
     if (measured["bytes"] or 0) <= broadcast_bytes:
         grams = F.broadcast(grams)
+    # (The outer form of explode below keeps Spark from adding a filter that builds them twice.)
     # One row without a window stands for the document itself, so that documents without hits
     # come out of the same pass over the text.
     itself = F.array(F.struct(F.lit(-1).alias("first"), F.lit(0).alias("size"),
@@ -98,7 +99,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         F.concat(itself, *[_windows(words, s) for s in sorted(measured["sizes"])]).alias("windows")))
     cut = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                       per_text.alias("cut"))
-    windows = cut.select("doc_id", "text_key", "cut.n_words", F.explode("cut.windows").alias("w")) \
+    windows = cut.select("doc_id", "text_key", "cut.n_words", F.explode_outer("cut.windows").alias("w")) \
         .select("doc_id", "text_key", "n_words", "w.first", "w.size", "w.gram")
     found = windows.join(grams.drop("size"), "gram", "left") \
         .where(F.col("items").isNotNull() | (F.col("first") < 0))
@@ -111,33 +112,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
              "spans", "items")
 
 
-def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, *more: str) -> DataFrame:
-    """Ids and text keys of contaminated documents, stored so that Spark knows how many there are
-    when it chooses a join."""
-    hits = find_contamination(docs, benchmark, window=window).where("n_hit > 0")
-    return stored(hits.select("doc_id", "text_key", *more), "contaminated").withColumnsRenamed(
-        {"doc_id": "_id", "text_key": "_key", "spans": "_spans"})
-
-
-def _same_document(docs: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, *more: str) -> tuple[DataFrame, Column]:
+    """Ids, text keys and wanted columns of contaminated documents, under names that ``docs`` doesn't
+    use, and the condition that joins them to it. They are stored so that Spark knows how many there
+    are when it chooses a join."""
+    hits = find_contamination(docs, benchmark, window=window).where("n_hit > 0").select("doc_id", "text_key", *more)
+    hits = stored(hits, "contaminated").toDF(*[unused_name(docs, f"_{c}") for c in hits.columns])
+    id_, key = (F.col(c) for c in hits.columns[:2])
+    return hits, docs["doc_id"].eqNullSafe(id_) & (F.xxhash64(docs["text"]) == key)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without a single benchmark window."""
-    hits = _contaminated(docs, benchmark, window)
-    return docs.join(hits, _same_document(docs), "left_anti")
+    """The documents without a single benchmark window, with all their columns."""
+    hits, same = _contaminated(docs, benchmark, window)
+    return docs.join(hits, same, "left_anti")
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Every document, with the words of benchmark windows (and what separates them from the
-    next word) cut out of its text."""
-    hits = _contaminated(docs, benchmark, window, "spans")
+    next word) cut out of its text. Other columns stay as they are."""
+    hits, same = _contaminated(docs, benchmark, window, "spans")
+    spans = hits.columns[2]
     pieces = F.regexp_extract_all("text", F.lit(f"({_WORD}{_BETWEEN})"))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (
+    kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (
         (i >= s["first"]) & (i < s["first"] + s["size"]))))
     before = F.regexp_extract("text", f"^{_BETWEEN}", 0)
-    text = F.when(F.col("_spans").isNull(), F.col("text")) \
+    text = F.when(F.col(spans).isNull(), F.col("text")) \
         .otherwise(F.concat(before, F.array_join(kept, "")))
-    return docs.join(hits, _same_document(docs), "left") \
+    return docs.join(hits, same, "left") \
         .select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

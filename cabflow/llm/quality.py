@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.boosting import Trees, fit_trees
 from cabflow.llm.samples import labelled_sample
+from cabflow.llm.staging import unused_name
 from cabflow.llm.tokens import forget_words
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
@@ -99,12 +100,15 @@ def judge_quality(docs: DataFrame, model: Trees, least_score: float = 0.5) -> Da
 
     carried = docs.drop(*new)
     failed = (F.col("n_words") < _MIN_WORDS) | (F.col("n_repeat_words") > _MOST_REPEATED * F.col("n_words"))
-    return carried.withColumn("_found", measure("text")) \
-        .select(*carried.columns, "_found.*").withColumn("base_failed", failed) \
+    found = unused_name(carried, "_found")
+    return carried.withColumn(found, measure("text")) \
+        .select(*carried.columns, f"{found}.*").withColumn("base_failed", failed) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= least_score)) \
         .select(*carried.columns, *new)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge_quality(docs, train_quality(docs, labels)).where(F.col("kept")).select(docs.columns)
+    """The documents that pass, with their own columns, whatever their names. An empty table gives no
+    rows."""
+    packed = docs.select(F.struct("*").alias("document"), "text")
+    return judge_quality(packed, train_quality(docs, labels)).where("kept").select("document.*")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
                     where: Column | None = None) -> DataFrame:
     """``(text, label)`` of at most ``rows`` labelled documents, picked by a hash of their ids,
-    so that the same tables always give the same sample. Rows without a label don't count."""
+    so that the same tables always give the same sample. Rows without a label don't count, and an id
+    that repeats in ``docs`` counts once, with the first of its texts."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     if where is not None:
         known = known.where(where)
     picked = known.orderBy(F.xxhash64("doc_id", F.lit(label)), "doc_id").limit(rows)
     # At most ``rows`` ids and labels.
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id") \
+        .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")).select("text", "label")

@@ -54,7 +54,9 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, width: int =
     rest = F.coalesce(F.array_max("at") + 1, F.col("start"))
     ends = F.when(F.col("last") & (rest < F.col("ids")), F.concat("at", F.array("ids"))).otherwise(F.col("at"))
     starts = F.concat(F.array("start"), F.transform("at", lambda x: x + 1))
-    documents = F.transform(ends, lambda end, i: F.struct(
-        (F.col("documents") + i).alias("document"), F.get(starts, i).alias("start"),
-        (end - F.get(starts, i)).alias("n_tokens"), (i < F.size("at")).alias("ended")))
-    return stitched.select("file", F.inline(documents))
+    # Both arrays are built once a block and then read side by side.
+    listed = stitched.select("file", "documents", F.size("at").alias("ended"), starts.alias("first"), ends.alias("end")) \
+        .select("file", "documents", "ended", F.posexplode(F.arrays_zip("first", "end")).alias("i", "d"))
+    return listed.where(F.col("d.end").isNotNull()).select(
+        "file", (F.col("documents") + F.col("i")).alias("document"), F.col("d.first").alias("start"),
+        (F.col("d.end") - F.col("d.first")).alias("n_tokens"), (F.col("i") < F.col("ended")).alias("ended"))

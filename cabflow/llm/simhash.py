@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cabflow.llm.components import component_roots
-from cabflow.llm.staging import stored
+from cabflow.llm.staging import stored, unused_name
 from cabflow.llm.tokens import forget_words
 
 _SEED = 42
@@ -51,13 +51,14 @@ def fingerprint(text: str | None, words_per_shingle: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       words_per_shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)``: the fingerprint of every whole text."""
+    """``(doc_id, text_key, fp)``: a hash and the fingerprint of every whole text."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         forget_words()
         return pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_column).alias("doc_id"), of(text_column).alias("fp"))
+    return docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
+                       of(text_column).alias("fp"))
 
 
 def block_keys(fp: str, max_bits: int, spare_blocks: int = 2) -> F.Column:
@@ -91,6 +92,16 @@ def close_pairs(fps: DataFrame, max_bits: int = 3) -> DataFrame:
         .where((F.col("fp") < F.col("other")) & near).select("fp", "other").distinct()
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, words_per_shingle: int,
+             max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all documents, and ``(fp, root)`` of every fingerprint: the
+    smallest one that links lead to."""
+    prints = stored(with_fingerprints(docs, id_column, text_column, words_per_shingle), "fingerprints")
+    distinct = stored(prints.select("fp").distinct(), "distinct-fingerprints")
+    roots = component_roots(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return prints, distinct.join(roots, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``(doc_id, fp, component_id)`` for every document.
@@ -101,22 +112,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     0 and are linked like any other; a null id never becomes a component id unless its whole
     component has none. Repeated rows are kept. An empty table gives an empty result.
     """
-    prints = stored(with_fingerprints(docs, id_column, text_column, words_per_shingle),
-                    "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")),
-                      "distinct-fingerprints")
-    roots = component_roots(close_pairs(distinct.select("fp"), max_bits)) \
-        .withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left") \
-        .select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    prints, rooted = _grouped(docs, id_column, text_column, words_per_shingle, max_bits)
+    rooted = rooted.join(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fp")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = stored(rooted.join(smallest, "root").select("fp", "component_id"),
-                     "fingerprint-components")
+    classes = stored(rooted.join(smallest, "root").select("fp", "component_id"), "fingerprint-components")
     return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents whose id is the smallest of their component; one of every group stays."""
-    found = near_duplicates(docs, words_per_shingle=words_per_shingle, max_bits=max_bits)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Exactly one document of every group of near duplicates, with all its columns.
+
+    The one with the smallest id stays (ties: the smallest hash of the text; null ids last). Ids may
+    repeat or be null: documents are told apart by id and text, and of rows that repeat both, one stays.
+    """
+    prints, rooted = _grouped(docs, "doc_id", "text", words_per_shingle, max_bits)
+    each = prints.groupBy("doc_id", "text_key", "fp").agg(F.count("*").alias("rows")).join(rooted, "fp")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    chosen = each.groupBy("root").agg(F.min(order).alias("chosen")).select("root", "chosen.doc_id", "chosen.text_key")
+    marked = stored(each.join(chosen.withColumnsRenamed({"doc_id": "chosen_id", "text_key": "chosen_key"}), "root").select(
+        "doc_id", "text_key", "rows", (F.col("doc_id").eqNullSafe(F.col("chosen_id"))
+                                       & (F.col("text_key") == F.col("chosen_key"))).alias("stays")), "marked-duplicates")
+    id_, key = unused_name(docs, "_doc_id"), unused_name(docs, "_text_key")
+
+    def named(rows: DataFrame) -> tuple[DataFrame, F.Column]:
+        rows = rows.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key))
+        return rows, docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(key))
+
+    kept = docs.join(*named(marked.where("NOT stays OR rows > 1")), "left_anti")
+    repeated = marked.where("stays AND rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(*named(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -14,3 +14,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = run_folder(spark, label)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused_name(df: DataFrame, wish: str) -> str:
+    """``wish``, with leading underscores until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while wish.lower() in taken:
+        wish = "_" + wish
+    return wish

@@ -49,14 +49,21 @@ def _shared(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000,
-                     sample_chars: int = 10_000, size: int = 65_536) -> bytes:
-    """Train on the token arrays of the first ``sample_docs`` documents with text, of which up to
-    ``sample_chars`` characters count. Any sample gives right results, only longer files."""
-    sample = docs.where("text <> ''").select(F.substring("text", 1, sample_chars).alias("text")) \
-        .limit(sample_docs).collect()
-    encode = encoder(tokenizer).encode
-    return _dictionary([encode(row["text"]) for row in sample], size)
+def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, size: int = 65_536) -> bytes:
+    """Train on the token arrays of ``sample_docs`` whole documents with text, picked by a hash of
+    their ids from the whole table. Any sample gives right results, only longer files."""
+    picked = docs.where("text <> ''").select("doc_id").distinct() \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            ids = encoder(shared.value).encode
+            yield pa.RecordBatch.from_pydict({"ids": pa.array([ids(t) for t in batch["text"].to_pylist()], pa.binary())})
+
+    # At most ``sample_docs`` ids, and as many token arrays; of texts under one id, the first.
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return _dictionary([row["ids"] for row in sample.select("text").mapInArrow(encode, "ids binary").collect()], size)
 
 
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,

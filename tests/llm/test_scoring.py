@@ -111,12 +111,17 @@ URLS = [("http://A.SHOP.com/en/x?q", "a.shop.com", "/en/x", "shop.com/en/", "blo
         (None, "", "", None, None), ("no scheme/en/", "", "", None, None), ("a://b?c://d/e", "b", "", None, None)]
 
 
+def _pages(spark, urls):
+    return spark.createDataFrame([(i, u, "<title>win free casino site</title>") for i, u in enumerate(urls)],
+                                 "page_id long, url string, html string")
+
+
 def test_urls(spark):
-    clean = [f"http://site{i % 9}.org/p{i % 5}/{i}" for i in range(200)]
-    bad = [f"http://{n}.org/p{i}" for i in range(8) for n in ("casinowin", "freecasino", "winfree")]
+    clean = [f"http://site{i % 9}.org/p{i % 5}/{i}" for i in range(200)] + [
+        "http://organic-farm.org/", "http://race-track.org/en/", "https://farmtrack.org/"]
+    bad = [f"http://{n}.org/p{i}" for i in range(8) for n in ("casinowin", "freecasino")]
     rows = [u[0] for u in URLS] + clean + bad
-    pages = spark.createDataFrame([(i, u, "<title>win free casino site</title>") for i, u in enumerate(rows)],
-                                  "page_id long, url string, html string")
+    pages = _pages(spark, rows)
     got = {r["page_id"]: r for r in url_filter.judge_urls(pages, RULES).collect()}
     assert len(got) == len(rows)
     for i, (_, host, path, rule, verdict) in enumerate(URLS):
@@ -124,5 +129,30 @@ def test_urls(spark):
         assert verdict is None or got[i]["verdict"] == verdict
     verdicts = {u: got[i]["verdict"] for i, u in enumerate(rows)}
     assert all(verdicts[u] == "allow" for u in clean)
-    assert all(verdicts[u] == "block" for u in bad if "casino" in u)
+    assert all(verdicts[u] == "block" for u in bad)
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_addresses_are_judged_by_what_the_labels_teach(spark):
+    # Made-up words, so nothing but the labels can tell the two kinds apart.
+    rng = np.random.default_rng(2)
+    bad, good, both = (["".join(rng.choice(list("bdfgklmnprst")) + rng.choice(list("aeiou")) for _ in range(4))
+                        for _ in range(12)] for _ in range(3))
+
+    def address(unwanted, joined):
+        words = [*rng.choice(bad if unwanted else good, 2, replace=False), *rng.choice(both, 2)]
+        rng.shuffle(words)
+        return f"http://{joined.join(words[:2])}.org/{words[2]}/{words[3]}"
+    labelled = spark.createDataFrame([(address(i % 2 == 1, "-"), i % 2 == 1) for i in range(300)] + [(None, True)],
+                                     "url string, unwanted boolean")
+    urls = [address(i % 2 == 1, "") for i in range(200)]
+    rows = {r["page_id"]: r for r in url_filter.judge_urls(_pages(spark, urls), [], labelled).collect()}
+    assert np.mean([(rows[i]["verdict"] == "block") == (i % 2 == 1) for i in rows]) > 0.97
+
+
+def test_word_weights_are_those_of_naive_bayes():
+    examples = [(["a", "b", "a"], True), (["b", "c"], False), (["a"], False)]
+    prior, weights = url_filter.word_weights(examples, smoothing=1)
+    chance = {True: {"a": 3 / 6, "b": 2 / 6, "c": 1 / 6}, False: {"a": 2 / 6, "b": 2 / 6, "c": 2 / 6}}
+    assert np.isclose(prior, np.log(2 / 3))
+    assert all(np.isclose(weights[w], np.log(chance[True][w] / chance[False][w])) for w in "abc")
