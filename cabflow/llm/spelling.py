@@ -2,9 +2,9 @@
 
 Words one edit apart are found through pivotal grams. Every word keeps a prefix of its rarest
 two-letter grams and, out of these, two that don't overlap: its pivots. One edit can spoil only one
-of them; the other stands in the other word too, and the edit lies on one side of it, so that the
-other side is the same in both. An index of prefix grams with what stands on either side, searched
-with pivots at the places and lengths that one edit allows, holds every pair.
+of them; the other stands in the other word too, and the edit lies on one side of it. An index of
+prefix grams with the letters around them, searched with pivots at the places and lengths that one
+edit allows, holds every pair.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cabflow.llm.staging import stored
 
@@ -79,10 +80,20 @@ def pivotal_grams(word: str, frequency: np.ndarray) -> tuple[int, list[int], lis
     return last, prefix, two[-1][1]
 
 
-def _sides(word: str, place: int, length: int) -> tuple[int, int]:
-    """Keys of a gram with all before it, and with all after it, in words of a given length."""
-    return tuple(zlib.crc32(part.encode()) << 16 | min(length, 0x7FFF) << 1 | side
-                 for side, part in enumerate((word[:place + 2], word[place:])))
+def _keys(word: str, place: int, length: int) -> list[int]:
+    """Keys under which a word with the gram at ``place`` meets words of a given length.
+
+    The edit lies after the gram or before it, so all up to the gram, or all from it on, is the same
+    in both. Of what the other word has on the edited side, either half is the same too, which gives
+    four keys with at least half of the word in each.
+    """
+    after = max(0, length - place - 2)
+    before = max(0, length - len(word) + place)
+    parts = ((place, word[:place + 2 + after // 2]),
+             (place, word[:place + 2], word[max(place + 2, len(word) - (after - after // 2)):]),
+             (place - len(word), word[:before // 2], word[place:]),
+             (place - len(word), word[max(0, place - (before - before // 2)):]))
+    return [xxh64_intdigest(repr((i, length, part))) >> 1 for i, part in enumerate(parts)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -113,9 +124,9 @@ def near_words(words: DataFrame) -> DataFrame:
                 found = []
                 for word, n in zip(*(c.to_pylist() for c in batch.slice(at, 2000).columns)):
                     last, prefix, pivots = pivotal_grams(word, shared.value)
-                    found += [(word, n, last, False, key) for place in prefix for key in _sides(word, place, len(word))]
+                    found += [(word, n, last, False, key) for place in prefix for key in _keys(word, place, len(word))]
                     found += [(word, n, last, True, key) for place in pivots for length in (-1, 0, 1)
-                              for key in _sides(word, place, len(word) + length)]
+                              for key in _keys(word, place, len(word) + length)]
                 yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*found)))))
 
     names = ["word", "n", "last", "pivot", "key"]
