@@ -271,9 +271,11 @@ class Decoder:
             for start, scores in self._stretches(words) if words else ():
                 stretches.append(scores)
                 places.append((number, start))
-        order = sorted(range(len(stretches)), key=lambda i: len(stretches[i]))
-        for at in range(0, len(order), 4096):
-            some = order[at:at + 4096]
+        # Stretches of like length go together, longer ones in smaller groups.
+        groups: dict[int, list[int]] = {}
+        for i, scores in enumerate(stretches):
+            groups.setdefault(len(scores).bit_length(), []).append(i)
+        for some in groups.values():
             lengths = np.array([len(stretches[i]) for i in some])
             tags = best_tags(_padded([stretches[i] for i in some]), lengths, self.model.steps)
             tags[np.arange(tags.shape[1]) >= lengths[:, None]] = 0
@@ -282,6 +284,15 @@ class Decoder:
                 yield number, start + int(word), TAGS[tags[row, word]]
 
 
+def _places(text: str) -> list:
+    """Start and end of every word."""
+    lengths = np.fromiter(map(len, text.split()), np.int64)
+    ends = np.cumsum(lengths + 1) - 1
+    if ends[-1] == len(text):  # One blank between words and none around them.
+        return np.column_stack((ends - lengths, ends)).tolist()
+    return [m.span() for m in _WORD.finditer(text)]
+
+
 #: What a span of each kind is made of at least; the tagger sees shapes, not every character.
 _PLAUSIBLE = {"name": re.compile(r"[A-ZÀ-ÖØ-Þ][A-Za-zÀ-ÖØ-öø-ÿ'’-]*(?:\s+[A-ZÀ-ÖØ-Þ][A-Za-zÀ-ÖØ-öø-ÿ'’.-]*){0,4}"),
               "phone": re.compile(r"\(?(?:[0-9][() ./-]{0,3}){7,15}"),
@@ -302,7 +313,7 @@ def tagged_spans(texts: list[str], decoder: Decoder) -> list[list[tuple[str, int
         last = number, word, kind
     found = []
     for text, mine in zip(texts, spans):
-        words = [m.span() for m in _WORD.finditer(text)] if mine else []
+        words = _places(text) if mine else []
         placed = []
         for kind, first, end in mine:
             start, stop = words[first][0], words[end][1]
