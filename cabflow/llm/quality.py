@@ -69,13 +69,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                   sample_docs: int = 12_000) -> Trees:
     """Fit the trees to at most ``sample_docs`` labelled documents. Executors compute the
     statistics; only those numbers come here."""
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"s": [statistics(t) for t in batch["text"]], "label": batch["label"]})
-
-    rows = labelled_sample(docs, labels, label, sample_docs) \
-        .mapInPandas(extract, "s array<long>, label int").collect()
-    s = np.array([row["s"] for row in rows], float).reshape(-1, len(STATISTICS))
+    rows = labelled_sample(docs, labels, label, sample_docs, statistics, "array<long>")
+    s = np.array([row["features"] for row in rows], float).reshape(-1, len(STATISTICS))
     return fit_trees(_features(s), np.array([row["label"] for row in rows], float),
                      np.array(list(FEATURES.values())))
 

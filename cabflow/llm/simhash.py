@@ -129,17 +129,19 @@ def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_bits: int
     each = prints.groupBy("doc_id", "text_key", "fp").agg(F.count("*").alias("rows")).join(rooted, "fp")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     chosen = each.groupBy("root").agg(F.min(order).alias("chosen")).select("root", "chosen.doc_id", "chosen.text_key")
-    marked = stored(each.join(chosen.withColumnsRenamed({"doc_id": "chosen_id", "text_key": "chosen_key"}), "root").select(
-        "doc_id", "text_key", "rows", (F.col("doc_id").eqNullSafe(F.col("chosen_id"))
-                                       & (F.col("text_key") == F.col("chosen_key"))).alias("stays")), "marked-duplicates")
+    stays = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key"))
+    marked = each.join(chosen.withColumnsRenamed({"doc_id": "chosen_id", "text_key": "chosen_key"}), "root") \
+        .select("doc_id", "text_key", "rows", stays.alias("stays"))
+    # Only what doesn't simply stay is stored, so that Spark sees how little it is.
+    marked = stored(marked.where("NOT stays OR rows > 1"), "marked-duplicates")
     id_, key = unused_name(docs, "_doc_id"), unused_name(docs, "_text_key")
 
     def named(rows: DataFrame) -> tuple[DataFrame, F.Column]:
         rows = rows.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key))
         return rows, docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(key))
 
-    kept = docs.join(*named(marked.where("NOT stays OR rows > 1")), "left_anti")
-    repeated = marked.where("stays AND rows > 1")
+    kept = docs.join(*named(marked), "left_anti")
+    repeated = marked.where("stays")
     if repeated.isEmpty():
         return kept
     return kept.union(docs.join(*named(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -31,6 +31,8 @@ _BLOCK_SCHEMA = pa.schema([
     ("offsets", pa.list_(pa.int64())),
     ("dictionary", pa.int64()), ("payload", pa.binary())])
 _LEVEL = 1
+#: Words remembered by a worker; it encodes nothing else meanwhile.
+_MOST_PIECES = 1_300_000
 
 
 def _dictionary(arrays: list[bytes], size: int) -> bytes:
@@ -58,7 +60,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            ids = encoder(shared.value).encode
+            ids = encoder(shared.value, _MOST_PIECES).encode
             yield pa.RecordBatch.from_pydict({"ids": pa.array([ids(t) for t in batch["text"].to_pylist()], pa.binary())})
 
     # At most ``sample_docs`` ids, and as many token arrays; of texts under one id, the first.
@@ -87,7 +89,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, trained = shared.value
-        encode = encoder(definition, most_pieces=1_300_000).encode
+        encode = encoder(definition, _MOST_PIECES).encode
         squeeze = zstandard.ZstdCompressor(level=_LEVEL, dict_data=_shared(trained)).compress
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_slices(batches):

@@ -23,8 +23,8 @@ _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space other than blank and line feed; texts holding any are encoded in one go.
 _OTHER_SPACE = ("\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
                 "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-#: Pieces remembered per worker process (about 100 MB at most) and the longest remembered.
-_MOST_PIECES, _LONGEST_PIECE = 700_000, 40
+#: Pieces remembered per worker process (about 70 MB at most) and the longest remembered.
+_MOST_PIECES, _LONGEST_PIECE = 500_000, 40
 
 _ENCODERS: dict[tuple[int, int], "Encoder"] = {}
 

@@ -164,14 +164,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                    sample_docs: int = 12_000, where=None) -> FactorizationMachine:
     """Learn ``label`` from at most ``sample_docs`` labelled documents; ``where`` may hold back
     some of the labels. Executors hash the texts; the bounded sample of terms is fitted here."""
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"terms": [hashed_terms(t).tobytes() for t in batch["text"]],
-                                "label": batch["label"]})
-
-    sample = labelled_sample(docs, labels, label, sample_docs, where) \
-        .mapInPandas(extract, "terms binary, label int").collect()
-    return fit([np.frombuffer(row["terms"], np.int32) for row in sample],
+    sample = labelled_sample(docs, labels, label, sample_docs, lambda text: hashed_terms(text).tobytes(), "binary", where)
+    return fit([np.frombuffer(row["features"], np.int32) for row in sample],
                np.array([row["label"] for row in sample]))
 
 
