@@ -22,7 +22,6 @@ from xxhash import xxh64_intdigest
 
 from cabflow.llm.staging import stored
 
-_RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 _MOST_COUNTED = 200_000
 _BUCKETS = 1 << 16
 
@@ -39,10 +38,11 @@ def word_counts(docs: DataFrame, text_column: str = "text", min_length: int = 5,
                                            "n": pa.array(counts.values(), pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = re.compile(f"[A-Za-zÀ-ÿ]{{{min_length},}}")
         counts: Counter = Counter()
         for batch in batches:
             for text in batch[0]:
-                counts.update(run for run in _RUNS.findall(text.as_py() or "") if len(run) >= min_length)
+                counts.update(words.findall(text.as_py() or ""))
                 if len(counts) > _MOST_COUNTED:
                     yield emit(counts)
                     counts.clear()
@@ -89,11 +89,11 @@ def _keys(word: str, place: int, length: int) -> list[int]:
     """
     after = max(0, length - place - 2)
     before = max(0, length - len(word) + place)
-    parts = ((place, word[:place + 2 + after // 2]),
-             (place, word[:place + 2], word[max(place + 2, len(word) - (after - after // 2)):]),
-             (place - len(word), word[:before // 2], word[place:]),
-             (place - len(word), word[max(0, place - (before - before // 2)):]))
-    return [xxh64_intdigest(repr((i, length, part))) >> 1 for i, part in enumerate(parts)]
+    parts = (f"{place} {word[:place + 2 + after // 2]}",
+             f"{place} {word[:place + 2]} {word[max(place + 2, len(word) - (after - after // 2)):]}",
+             f"{len(word) - place} {word[:before // 2]} {word[place:]}",
+             f"{len(word) - place} {word[max(0, place - (before - before // 2)):]}")
+    return [xxh64_intdigest(f"{i} {length} {part}") >> 1 for i, part in enumerate(parts)]
 
 
 def near_words(words: DataFrame) -> DataFrame:

@@ -52,10 +52,9 @@ def _shared(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, size: int = 65_536) -> bytes:
-    """Train on the token arrays of ``sample_docs`` whole documents with text, picked by a hash of
-    their ids from the whole table. Any sample gives right results, only longer files."""
-    picked = docs.where("text <> ''").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    """Train on the token arrays of ``sample_docs`` whole documents, picked by a hash of their ids from
+    the whole table. Any sample gives right results, only longer files."""
+    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +63,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, s
             yield pa.RecordBatch.from_pydict({"ids": pa.array([ids(t) for t in batch["text"].to_pylist()], pa.binary())})
 
     # At most ``sample_docs`` ids, and as many token arrays; of texts under one id, the first.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    sample = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     return _dictionary([row["ids"] for row in sample.select("text").mapInArrow(encode, "ids binary").collect()], size)
 
 
