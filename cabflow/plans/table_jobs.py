@@ -97,13 +97,12 @@ def zone_values_table(spark: SparkSession, folder: str, root: str | None = None,
                       name: str = "lookups.zone_values") -> DataFrame:
     """Create the database and typed zone table if absent, then insert the zone rows.
 
-    The rows go in with ``INSERT INTO ... SELECT`` from the lookup, so no row passes through
-    the driver; ``tables.insert_rows`` covers literal ``VALUES`` rows typed by a user.
+    The lookup is a few hundred rows at any scale of trips, so they go in as literal ``VALUES``.
     """
     root = root if root is not None else run_folder(spark, "zone_values_table")
     tables.drop_table(spark, name)
     database = name.split(".")[0] if "." in name else None
     tables.create_typed_table(spark, name, TAXI_ZONES_SCHEMA, new_version_folder(table_path(root, name)),
                               database_location=f"{root}/databases/{database}" if database else None)
-    return tables.insert_from(inputs.zones(spark, folder), name)
+    return tables.insert_rows(spark, name, [tuple(row) for row in inputs.zones(spark, folder).collect()])
 
