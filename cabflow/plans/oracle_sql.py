@@ -3,6 +3,10 @@ definitions over the raw tables (yellow_trips, green_trips, taxi_zones, payment_
 rate_codes, fhv_trips, fhv_bases). Tests run them on DuckDB and compare with the Spark jobs.
 """
 
+from pyspark.sql.types import StructType
+
+from cabflow.schemas import FHV_TRIPS_SCHEMA, GREEN_SCHEMA, YELLOW_SCHEMA, YELLOW_WIDE_SCHEMA
+
 # Batch-ETL cleaning of one feed, with the feed's pickup and drop-off column prefix.
 _VALID_2019 = """{p}_pickup_datetime IS NOT NULL AND {p}_dropoff_datetime IS NOT NULL
     AND {p}_pickup_datetime <> {p}_dropoff_datetime AND year({p}_pickup_datetime) = 2019
@@ -340,3 +344,33 @@ later AS (SELECT {_CONFORMED.format(p='tpep')}, 'Yellow' AS taxiType
     FROM yellow_trips_wide WHERE {_VALID_2019.format(p='tpep')})
 SELECT * FROM combined WHERE taxiType = 'Green' OR month(PickupTime) NOT IN (SELECT month(PickupTime) FROM later)
 UNION ALL SELECT * FROM later"""
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH trips AS (SELECT row_number() OVER () AS id, * FROM (
+    {{}} UNION ALL {{}}))
+SELECT PickupLocationId, DropLocationId, count(*) AS trips, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM trips b WHERE b.id <> a.id AND b.PickupLocationId = a.PickupLocationId
+      AND b.DropLocationId = a.DropLocationId AND abs(date_diff('second', a.PickupTime, b.PickupTime)) <= 300
+      AND a.PassengerCount + b.PassengerCount <= 4)) AS shareable_trips
+FROM trips a GROUP BY 1, 2""".format(*[
+    f"SELECT {_CONFORMED} FROM (SELECT DISTINCT * FROM {table}) WHERE {_VALID_2019}".format(p=p)
+    for table, p in (("yellow_trips", "tpep"), ("green_trips", "lpep"))])
+
+
+def _profile_sql(feed: str, schema: StructType) -> str:
+    parts = []
+    for field in schema.fields:
+        kind = field.dataType.typeName()
+        number = f'CAST("{field.name}" AS DOUBLE)' if kind in ("integer", "long", "double") else "CAST(NULL AS DOUBLE)"
+        moment = f'"{field.name}"' if kind == "timestamp_ntz" else "CAST(NULL AS TIMESTAMP)"
+        top = f'SELECT max(n) FROM (SELECT count(*) AS n FROM {feed} WHERE "{field.name}" IS NOT NULL GROUP BY "{field.name}")'
+        parts.append(f"""SELECT '{feed}' AS feed, '{field.name}' AS column_name, count(*) AS row_count,
+    count(*) - count("{field.name}") AS null_count, count(DISTINCT "{field.name}") AS distinct_count,
+    coalesce(({top}), 0) AS top_count, min({number}) AS lowest, max({number}) AS highest,
+    min({moment}) AS earliest, max({moment}) AS latest FROM {feed}""")
+    return "\nUNION ALL ".join(parts)
+
+
+TRIP_FEED_PROFILE_SQL = "\nUNION ALL ".join(_profile_sql(feed, schema) for feed, schema in (
+    ("yellow_trips", YELLOW_SCHEMA), ("green_trips", GREEN_SCHEMA), ("yellow_trips_wide", YELLOW_WIDE_SCHEMA),
+    ("fhv_trips", FHV_TRIPS_SCHEMA)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabflow.plans import fhv_jobs, load_checks, month_reload, raw_views, table_jobs, trip_reports, trip_tables
+from cabflow.plans import fhv_jobs, load_checks, month_reload, planning, raw_views, table_jobs, trip_reports, trip_tables
 from cabflow.plans import oracle_sql as sql
 from tests.conftest import assert_matches_sql, duck
 
@@ -72,6 +72,8 @@ JOBS = {
     "fhv_monthly_trips": (fhv_jobs.fhv_monthly_trips, sql.FHV_MONTHLY_TRIPS_SQL),
     "rejected_trips": (trip_tables.rejected_trips, sql.REJECTED_TRIPS_SQL),
     "trip_month_reload": (month_reload.trip_month_reload, sql.TRIP_MONTH_RELOAD_SQL),
+    "shareable_trips": (planning.shareable_trips, sql.SHAREABLE_TRIPS_SQL),
+    "trip_feed_profile": (planning.trip_feed_profile, sql.TRIP_FEED_PROFILE_SQL),
     "zone_values_table": (table_jobs.zone_values_table, sql.ZONE_VALUES_TABLE_SQL),
 }
 
