@@ -126,27 +126,27 @@ def _decode(blocks: DataFrame, folder: str, doc_ids: list[int] | None = None) ->
     row = blocks.sparkSession.read.parquet(f"{folder}/dictionary").first()
     key, shared = row["hash"], blocks.sparkSession.sparkContext.broadcast(bytes(row["dictionary"]))
 
+    wanted = None if doc_ids is None else set(doc_ids)
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()
         unpack = zstandard.ZstdDecompressor(dict_data=_shared(shared.value)).decompress
-        for batch in in_slices(batches):
-            ids = pa.array([unpack(frame) for frame in batch["frame"].to_pylist()], pa.binary())
-            yield batch.drop_columns(["frame"]).append_column("ids", ids)
-
-    def between(name, i):
-        return F.get(name, i + 1) - F.get(name, i)
-
-    # The last of ``starts`` and of ``offsets`` is where the block ends.
-    checked = F.when(F.col("dictionary") == key, F.sequence(F.lit(0), F.size("doc_ids") - 1)) \
-        .otherwise(F.raise_error(F.lit("the block was written with another dictionary")))
-    found = blocks.select(F.inline(F.transform(checked, lambda i: F.struct(
-        F.get("doc_ids", i).alias("doc_id"), (F.get("starts", i) + F.col("base")).alias("start"),
-        between("starts", i).alias("n_tokens"),
-        F.substring("payload", (F.get("offsets", i) + 1).cast("int"), between("offsets", i).cast("int"))
-        .alias("frame")))))
-    if doc_ids is not None:
-        found = found.where(F.col("doc_id").isin(doc_ids))
-    return found.mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
+        for batch in in_slices(batches, 1):
+            block = {name: column[0] for name, column in zip(batch.schema.names, batch.columns)}
+            if block["dictionary"].as_py() != key:
+                raise ValueError("the block was written with another dictionary")
+            # The last of ``starts`` and of ``offsets`` is where the block ends.
+            found, starts, offsets = (block[name].as_py() for name in ("doc_ids", "starts", "offsets"))
+            payload, base = memoryview(block["payload"].as_buffer()), block["base"].as_py()
+            places = [i for i, doc_id in enumerate(found) if wanted is None or doc_id in wanted]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([found[i] for i in places], pa.int64()), pa.array([base + starts[i] for i in places], pa.int64()),
+                pa.array([starts[i + 1] - starts[i] for i in places], pa.int64()),
+                pa.array([unpack(payload[offsets[i]:offsets[i + 1]]) for i in places], pa.binary())],
+                names=["doc_id", "start", "n_tokens", "ids"])
+
+    return blocks.select("doc_ids", "starts", "offsets", "dictionary", "payload", "base") \
+        .mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _placed_blocks(spark: SparkSession, folder: str) -> DataFrame:
