@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+#: ASCII punctuation without the apostrophe, which tokenizers may join to the letters after it.
+_MARKS = r"!-&(-/:-@\[-`{-~"
 #: A word with its leading blank, closing punctuation, any other run, or blanks and line ends.
-_PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n.,]|\Z)|[.,]+(?=[ \n]|\Z)| ?[^ \n]+"
+_PIECES = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n{_MARKS}]|\Z)|[{_MARKS}]+(?=[ \n]|\Z)| ?[^ \n]+"
                      r"|[ \n]+(?![^ \n])|[ \n]")
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space other than blank and line feed; texts holding any are encoded in one go.
@@ -68,6 +70,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        highest = max(self._tokenizer.get_vocab().values(), default=-1)
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(highest + 1)]
         self._lowers = self._whole("AÉ") == self._whole("aé")
         self._strips = self._whole(" a") == self._whole("a")
         # A single word can skip the steps before the model where they only do the above.
@@ -81,8 +85,11 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         word = word.lower() if self._lowers else word
         word = word.lstrip() if self._strips else word
-        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))
-        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        if word.isascii():
+            word = word.replace(" ", _BYTE_LETTERS[32])
+        else:
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([self._id_bytes[token.id] for token in self._model.tokenize(word)])
 
     def _piece(self, piece: str) -> bytes:
         return self._word(piece) if _WORD.fullmatch(piece) else self._whole(piece)

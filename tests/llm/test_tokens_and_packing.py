@@ -38,7 +38,7 @@ def test_ids_equal_those_of_whole_texts(definition, documents):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(alphabet="abÉß'., \n\t!\xa0 ́1-sS\x1c", max_size=30))
+@given(text=st.text(alphabet="abÉß'.,)$_ \n\t!\xa0 ́1-sS\x1c", max_size=30))
 def test_ids_equal_for_any_mix_of_spaces_and_marks(tokenizer_dir, text):
     for name in NAMES:
         definition = tokenizer_definition(f"{tokenizer_dir}/{name}")
