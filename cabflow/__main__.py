@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cabflow.plans import fhv_jobs, load_checks, raw_views, table_jobs, trip_reports, trip_tables
+from cabflow.plans import fhv_jobs, load_checks, month_reload, planning, raw_views, table_jobs, trip_reports, trip_tables
 from cabflow.session import build_session
 
-_MODULES = [trip_tables, trip_reports, load_checks, raw_views, fhv_jobs, table_jobs]
+_MODULES = [trip_tables, trip_reports, load_checks, raw_views, fhv_jobs, table_jobs, month_reload, planning]
 
 
 def jobs() -> dict:
