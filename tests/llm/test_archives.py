@@ -69,3 +69,43 @@ def test_lengths_in_flat_files(spark, tmp_path, width, end_id):
             expected.append((name, k, start, len(ids) - start, False))
     got = document_lengths(spark, str(tmp_path), end_id, width, block_bytes=128).collect()
     assert sorted((r["file"].rsplit("/", 1)[1], *r[1:]) for r in got) == sorted(expected)
+
+
+@pytest.mark.parametrize("width,end_id", [(1, 7), (2, 0), (2, 0xBBEF), (2, 0x0101), (4, 0), (4, 0x01020102)])
+def test_many_tasks_share_a_flat_file(spark, tmp_path, width, end_id):
+    """Made-up ids whose bytes often look like the end id, read in splits of a few bytes."""
+    rng = np.random.default_rng(width + end_id)
+    parts = sorted(set(end_id.to_bytes(width, "little")) | {3})
+    ids = rng.choice(parts, (600, width)).astype("u1").view(f"<u{width}").ravel()
+    ids[rng.random(600) < 0.2] = end_id
+    # The second file starts with the bytes of a byte order mark.
+    files = {"plain": ids.tobytes(), "marked": (b"\xef\xbb\xbf\3" + ids.tobytes())}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    expected = []
+    for name, data in files.items():
+        start = k = 0
+        values = np.frombuffer(data, f"<u{width}").tolist()
+        for at in [i for i, x in enumerate(values) if x == end_id]:
+            expected.append((name, k, start, at - start, True))
+            start, k = at + 1, k + 1
+        if start < len(values):
+            expected.append((name, k, start, len(values) - start, False))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "151")
+    try:
+        got = document_lengths(spark, str(tmp_path), end_id, width, block_bytes=40)
+        rows = got.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["file"].rsplit("/", 1)[1], *r[1:]) for r in rows) == sorted(expected)
+
+
+def test_no_task_holds_a_whole_flat_file(spark, tmp_path):
+    (tmp_path / "ids").write_bytes(np.arange(1, 60_001).astype("<u2").tobytes())
+    limit = spark.conf.get("spark.sql.sources.binaryFile.maxLength")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        rows = document_lengths(spark, str(tmp_path), 500).select("start", "n_tokens").collect()
+    finally:
+        spark.conf.set("spark.sql.sources.binaryFile.maxLength", limit)
+    assert sorted(map(tuple, rows)) == [(0, 499), (500, 59_500)]
