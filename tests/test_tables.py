@@ -9,6 +9,7 @@ import threading
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cabflow.operators import fhv
@@ -314,3 +315,20 @@ def test_replacing_a_table_keeps_its_name_taken(spark, root):
     with_more = tables.overwrite_table(spark.range(5), name, path)
     assert with_more.count() == 5 and tables.table_comment(spark, name) == "kept"
     assert tables.overwrite_table(spark.range(5).withColumn("x", F.lit(1)), name, path).columns == ["id", "x"]
+
+
+def test_tasks_write_partitions_without_sorting_their_rows(spark, tmp_path):
+    """The setting that keeps several files open holds in the tasks of the write, and only there."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    in_task = F.udf(lambda _: TaskContext.get().getLocalProperty(key), "string")
+    spark.range(40).select("id", (F.col("id") % 3).alias("part")).write.parquet(f"{tmp_path}/in")
+    rows = spark.read.parquet(f"{tmp_path}/in").withColumn("open_files", in_task("id"))
+    written = [tables.overwrite_table(rows, "open_files_a", f"{tmp_path}/a", partition_by=["part"]),
+               tables.overwrite_table(rows, "open_files_b", f"{tmp_path}/b", partition_by=["part"], listed_partitions=True),
+               tables.partitioned_table(rows, "open_files_c", f"{tmp_path}/c", ["part"])]
+    for table in written:
+        got = table.select("id", "part", "open_files").collect()
+        assert sorted((r.id, r.part) for r in got) == [(i, i % 3) for i in range(40)]
+        assert all(int(r.open_files) > 0 for r in got)
+    assert spark.conf.get(key) == before
