@@ -209,39 +209,33 @@ def raw_vendor_trip_count(raw: DataFrame) -> DataFrame:
 # Planning reports: flows between zones, hourly demand, and the fleets' market shares.
 # ---------------------------------------------------------------------------
 
-def _middle(counts: str) -> Column:
-    """Exact median from an array of (value, trips) sorted by value."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x["n"])
-
-    def at(rank: Column) -> Column:
-        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("v"))
-        return F.aggregate(counts, start, lambda s, x: F.struct(
-            (s["n"] + x["n"]).alias("n"),
-            F.when(s["v"].isNull() & (s["n"] + x["n"] > rank), x["v"]).otherwise(s["v"]).alias("v")),
-            lambda s: s["v"])
-
-    return (at(F.floor((total - 1) / 2)) + at(F.floor(total / 2))) / 2
-
-
-def _medians(trips: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    # Trips are first counted per distinct value, so a busy pair gathers its distinct values only.
-    counted = trips.groupBy(*keys, value.cast("double").alias("v")).agg(F.count("*").alias("n"))
-    return counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("v", "n"))).alias("c")) \
-        .select(*keys, _middle("c").alias(name))
-
-
 def zone_pair_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, passengers and exact medians of duration and charge for each pickup and drop-off
     zone. Pairs with an unknown zone are left out."""
     keys = ["PickupLocationId", "DropLocationId"]
-    known = trips.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
-    sums = known.groupBy(*keys).agg(F.count("*").alias("trips"),
-                                    F.sum("PassengerCount").cast("bigint").alias("passengers"))
-    minutes = _medians(known, keys, trip_seconds("PickupTime", "DropTime") / 60, "median_minutes")
-    charges = _medians(known, keys, F.col("total_amount"), "median_charge")
+    measures = F.create_map(F.lit("minutes"), (trip_seconds("PickupTime", "DropTime") / 60).cast("double"),
+                            F.lit("charge"), F.col("total_amount").cast("double"))
+    # One pass counts the trips per distinct duration and per distinct charge of a pair.
+    counted = trips.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()) \
+        .select(*keys, "PassengerCount", F.explode(measures).alias("measure", "v")) \
+        .groupBy(*keys, "measure", "v").agg(F.count("*").alias("n"), F.sum("PassengerCount").alias("p"))
+    pair = Window.partitionBy(*keys, "measure")
+    upto = pair.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select("*", F.sum("n").over(upto).alias("upto"), F.sum("n").over(pair).alias("total"))
+
+    def median(measure: str) -> Column:
+        def at(rank: Column) -> Column:
+            here = (F.col("measure") == measure) & (F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank)
+            return F.max(F.when(here, F.col("v")))
+        return (at(F.floor((F.col("total") - 1) / 2)) + at(F.floor(F.col("total") / 2))) / 2
+
+    once = F.col("measure") == "minutes"
+    pairs = ranked.groupBy(*keys).agg(
+        F.sum(F.when(once, F.col("n"))).alias("trips"), F.sum(F.when(once, F.col("p"))).cast("bigint").alias("passengers"),
+        median("minutes").alias("median_minutes"), median("charge").alias("median_charge"))
     pickup = zones.select(F.col("LocationID").alias(keys[0]), F.col("Zone").alias("PickupZone"))
     drop = zones.select(F.col("LocationID").alias(keys[1]), F.col("Zone").alias("DropZone"))
-    return sums.join(minutes, keys).join(charges, keys).join(pickup, keys[0]).join(drop, keys[1]) \
+    return pairs.join(pickup, keys[0]).join(drop, keys[1]) \
         .select(*keys, "PickupZone", "DropZone", "trips", "passengers", "median_minutes", "median_charge")
 
 

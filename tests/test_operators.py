@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import random
+from datetime import datetime, timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +125,23 @@ def test_command_line_lists_and_runs_jobs(spark, sf_small, capsys):
     main(["fleet_hours", sf_small, "--show", "5"])
     out = capsys.readouterr().out
     assert "TotalTripTimeHours" in out and "Yellow" in out
+
+
+def test_zone_pairs_read_the_trips_once(spark, tmp_path):
+    start = datetime(2019, 6, 1)
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2, None]), rng.choice([1, 2]), start, start + timedelta(seconds=rng.randrange(60, 600)),
+             rng.randrange(1, 5), rng.randrange(1, 40) / 4) for _ in range(301)]
+    spark.createDataFrame(rows, "PickupLocationId int, DropLocationId int, PickupTime timestamp_ntz, "
+                          "DropTime timestamp_ntz, PassengerCount int, total_amount double").write.parquet(f"{tmp_path}/trips")
+    zones = spark.createDataFrame([(1, "One"), (2, "Two")], "LocationID int, Zone string")
+    out = reports.zone_pair_trips(spark.read.parquet(f"{tmp_path}/trips"), zones)
+    expected = []
+    for a, b in [(1, 1), (1, 2), (2, 1), (2, 2)]:
+        pair = [r for r in rows if r[:2] == (a, b)]
+        expected.append((a, b, len(pair), sum(r[4] for r in pair), median((r[3] - r[2]).seconds / 60 for r in pair),
+                         median(r[5] for r in pair)))
+    got = sorted((r[0], r[1], *r[4:]) for r in out.collect())
+    assert [r[:4] for r in got] == [r[:4] for r in expected]
+    assert [x for r in got for x in r[4:]] == pytest.approx([x for r in expected for x in r[4:]])
+    assert out._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
