@@ -9,6 +9,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from cabflow.schemas import YELLOW_SCHEMA
 from cabflow.streaming.ingest import await_done, file_stream, start_append, stream_session
 
+# Landed bytes that a micro-batch takes for each state partition. Whole rows are shuffled to the state,
+# so this bounds what one task reads, however large the backlog.
+BATCH_BYTES_PER_PARTITION = 32 * 2 ** 20
+
 
 def distinct_records(stream: DataFrame) -> DataFrame:
     """The first of all rows that are equal in every column. Null equals null and 0.0 equals
@@ -19,6 +23,15 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return stream.withColumns(keys).dropDuplicates([*exact, *keys]).drop(*keys)
 
 
+def distinct_file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet",
+                         state_partitions: int | None = None) -> DataFrame:
+    """The distinct records of the files landing in ``source``. A large backlog is taken in several
+    micro-batches (see ``BATCH_BYTES_PER_PARTITION``)."""
+    session = stream_session(spark, state_partitions)
+    size = BATCH_BYTES_PER_PARTITION * int(session.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_records(file_stream(session, source, schema, fmt, maxBytesPerTrigger=str(size)))
+
+
 def ingest_distinct(spark: SparkSession, source: str, table: str, path: str, checkpoint: str,
                     schema: StructType = YELLOW_SCHEMA, fmt: str = "parquet",
                     state_partitions: int | None = None) -> DataFrame:
@@ -29,7 +42,7 @@ def ingest_distinct(spark: SparkSession, source: str, table: str, path: str, che
     RocksDB on the executors' disks, not in their memory, and saved with the checkpoint;
     ``state_partitions`` sets over how many partitions they spread (fixed at the first run).
     """
-    stream = distinct_records(file_stream(stream_session(spark, state_partitions), source, schema, fmt))
+    stream = distinct_file_stream(spark, source, schema, fmt, state_partitions)
     await_done(start_append(stream, table, path, checkpoint))
     spark.catalog.refreshTable(table)
     return spark.table(table)
