@@ -15,8 +15,8 @@ from cabflow.operators.trips import clean_trips, rejected_trips
 from cabflow.schemas import GREEN, YELLOW, Feed
 from cabflow.sources.loads import LOAD_COLUMN, add_load, last_load, loaded_rows, show_loads
 from cabflow.storage import checkpoint_path, table_path
-from cabflow.streaming.distinct import distinct_records
-from cabflow.streaming.ingest import await_done, file_stream, stream_session
+from cabflow.streaming.distinct import distinct_file_stream
+from cabflow.streaming.ingest import await_done
 
 TRIPS, QUARANTINE, SUMMARY = "nightly_trips", "nightly_quarantine", "nightly_zone_summary"
 _KEYS = ["taxiType", "pickup_date", "PickupLocationId"]
@@ -28,7 +28,7 @@ def take_trips(spark: SparkSession, source: str, feed: Feed, root: str, year: in
                state_partitions: int | None = None) -> None:
     """Add one feed's newly landed trips, each once however often it lands, to the stored trips or, if
     they break a cleaning rule, to the quarantine."""
-    stream = distinct_records(file_stream(stream_session(spark, state_partitions), source, feed.schema, "parquet"))
+    stream = distinct_file_stream(spark, source, feed.schema, state_partitions=state_partitions)
 
     def add(batch: DataFrame, number: int) -> None:
         load = f"{feed.label}-{number}"
