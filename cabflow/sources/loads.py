@@ -39,6 +39,18 @@ def _history(spark: SparkSession, state: dict) -> DataFrame:
     return rows.union(spark.read.schema(_HISTORY).parquet(state["earlier"])) if state["earlier"] else rows
 
 
+def _known_version(spark: SparkSession, state: dict, load_id: str) -> int | None:
+    """Version of the load recorded under ``load_id``, if there is one. The latest loads stand in the
+    commit itself, so only the older part of the history takes a Spark job."""
+    for row in state["latest"]:
+        if row[3] == load_id:
+            return row[0]
+    if not state["earlier"]:
+        return None
+    earlier = spark.read.schema(_HISTORY).parquet(state["earlier"]).where(F.col("load_id") == load_id).first()
+    return earlier["version"] if earlier else None
+
+
 def _files(spark: SparkSession, state: dict) -> DataFrame:
     return spark.read.schema(StructType.fromJson(state["schema"])).parquet(*[f for f, _ in state["folders"]])
 
@@ -71,8 +83,8 @@ def _show(spark: SparkSession, name: str, path: str, state: dict) -> None:
 def _stored_path(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
-    row = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").where(F.col("key") == _PATH_PROPERTY).first()
-    return row["value"] if row else None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").collect()
+    return next((row["value"] for row in properties if row["key"] == _PATH_PROPERTY), None)
 
 
 def add_load(df: DataFrame, name: str, path: str, operation: str = "append", load_id: str | None = None,
@@ -89,7 +101,7 @@ def add_load(df: DataFrame, name: str, path: str, operation: str = "append", loa
     log, load_id = _log(spark, path), load_id or uuid.uuid4().hex
     before = log.latest()
     version, state = (before[0] + 1, before[1]) if before else (0, {"folders": [], "latest": [], "earlier": None})
-    known = _history(spark, state).where(F.col("load_id") == load_id).first() if before else None
+    known = _known_version(spark, state, load_id)
     if known is None:
         rows = df.withColumn(LOAD_COLUMN, F.lit(version).cast("long"))
         schema = StructType([f.__class__(f.name, f.dataType, True) for f in rows.schema.fields])
@@ -108,7 +120,7 @@ def add_load(df: DataFrame, name: str, path: str, operation: str = "append", loa
             state |= {"earlier": earlier, "latest": [row]}
         log.commit(version, state)
     _show(spark, name, path, state)
-    return known["version"] if known else version
+    return version if known is None else known
 
 
 def _types(schema: dict) -> list:

@@ -31,6 +31,20 @@ def test_an_uncommitted_load_does_not_count(spark, path, monkeypatch):
     assert [r["num_rows"] for r in loads.load_history(spark, "stopped_loads").orderBy("version").collect()] == [3, 2]
 
 
+def test_a_repeated_load_is_found_without_a_spark_job(spark, path, monkeypatch):
+    for load in ("one", "two"):
+        loads.add_load(spark.range(3), "repeated_loads", path, load_id=load)
+    repeat, context = spark.range(3), spark.sparkContext
+    monkeypatch.setattr(loads, "_show", lambda *args: None)  # Reads the columns from the files.
+    context.setJobGroup(path, "repeated load")
+    try:
+        assert [loads.add_load(repeat, "repeated_loads", path, load_id=load) for load in ("one", "two")] == [0, 1]
+        assert loads._stored_path(spark, "repeated_loads") == path
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert list(context.statusTracker().getJobIdsForGroup(path)) == []
+
+
 def test_many_loads_stay_in_few_folders(spark, path, monkeypatch):
     monkeypatch.setattr(loads, "_LATEST_KEPT", 6)
     for i in range(20):
