@@ -28,6 +28,8 @@ def distinct_file_stream(spark: SparkSession, source: str, schema: StructType, f
     """The distinct records of the files landing in ``source``. A large backlog is taken in several
     micro-batches (see ``BATCH_BYTES_PER_PARTITION``)."""
     session = stream_session(spark, state_partitions)
+    # Counting the records in the state would look up each new one a second time when it is stored.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     size = BATCH_BYTES_PER_PARTITION * int(session.conf.get("spark.sql.shuffle.partitions"))
     return distinct_records(file_stream(session, source, schema, fmt, maxBytesPerTrigger=str(size)))
 
